@@ -20,12 +20,14 @@ _BIG = 1 << 30
 
 
 def clean(html: Column) -> Column:
-    """Drop comments, scripts and style sheets, which hold no page text."""
-    return F.regexp_replace(
-        html,
-        r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>",
-        "",
-    )
+    """Drop comments, scripts and style sheets, which hold no page text.
+
+    One pattern per construct, each starting with a literal, so the regex
+    engine skips ahead to candidates instead of trying every position.
+    """
+    out = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
+    out = F.regexp_replace(out, r"(?s)<script\b[^>]*>.*?</script\s*>", "")
+    return F.regexp_replace(out, r"(?s)<style\b[^>]*>.*?</style\s*>", "")
 
 
 def _attr_value_re(value_re: str) -> str:
@@ -57,16 +59,52 @@ def has_element(html: Column, open_re: str) -> Column:
     return html.rlike(open_re)
 
 
+def _first_group(html: Column, pattern: str) -> Column:
+    """Group 1 of the first match, or null when there is none; reads html once."""
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), F.lit(1)), 0)
+
+
 def after_open(html: Column, open_re: str) -> Column:
     """Everything after the first matching opening tag; null when there is none."""
-    return F.when(html.rlike(open_re), F.regexp_extract(html, "(?s)" + open_re + "(.*)", 1))
+    return _first_group(html, "(?s)" + open_re + "(.*)")
+
+
+def inner_from(rest: Column, tag: str) -> Column:
+    """Element content at the start of rest, up to the closing tag that ends it.
+
+    One anchored pattern matches balanced same-name tags up to a fixed depth
+    over the element alone; only deeper nesting takes the depth count below.
+    """
+    balanced = _first_group(rest, r"(?s)^(%s)</%s\s*+>" % (_balanced_content(tag, BALANCED_DEPTH), tag))
+    guarded = F.when(F.length(rest) <= BALANCED_MAX_CHARS, balanced)
+    return F.coalesce(guarded, _nested_inner(rest, tag))
 
 
-def _close_length(rest: Column, tag: str) -> Column:
-    """Length of the element content at the start of rest, up to its closing tag.
+# Nesting depth of same-name tags the single-pass pattern handles; deeper
+# elements, and remainders longer than the guard, take the depth count.
+BALANCED_DEPTH = 6
+BALANCED_MAX_CHARS = 200_000
+
+
+def _balanced_content(tag: str, depth: int) -> str:
+    """Regex for element content holding same-name elements nested at most depth deep.
+
+    Possessive quantifiers make the match a single left-to-right pass.
+    """
+    other = r"[^<]++|<(?!/?%s[\s>/])" % tag
+    content = "(?:%s)*+" % other
+    for _ in range(depth):
+        content = r"(?:%s|<%s\b[^>]*+/>|<%s\b[^>]*+>%s</%s\s*+>)*+" % (other, tag, tag, content, tag)
+    return content
+
+
+def _nested_inner(rest: Column, tag: str) -> Column:
+    """Element content at the start of rest, counting nested tags of the same name.
 
     rest is split before every opening or closing tag of the same name; a
-    running depth finds the closing tag that ends the element.
+    running depth finds the closing tag that ends the element, and the pieces
+    before it are gathered on the way. Every helper here reads its input once,
+    so helpers nest inside lambdas without repeating work.
     """
     parts = F.split(rest, r"(?=</?%s(?:[\s/>]|\z))" % tag)
 
@@ -78,19 +116,18 @@ def _close_length(rest: Column, tag: str) -> Column:
         return F.when(acc["done"], acc).otherwise(
             F.struct(
                 depth.alias("d"),
-                F.when(ended, acc["n"]).otherwise(acc["n"] + F.length(p)).alias("n"),
+                F.when(ended, acc["s"]).otherwise(F.concat(acc["s"], p)).alias("s"),
                 ended.alias("done"),
             )
         )
 
-    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("n"), F.lit(False).alias("done"))
-    return F.aggregate(parts, init, step)["n"]
+    init = F.struct(F.lit(0).alias("d"), F.lit("").alias("s"), F.lit(False).alias("done"))
+    return F.aggregate(parts, init, step)["s"]
 
 
 def inner(html: Column, tag: str, **cond) -> Column:
     """Inner HTML of the first element of that tag and condition; null when absent."""
-    rest = after_open(html, open_tag(tag, **cond))
-    return rest.substr(F.lit(1), _close_length(rest, tag))
+    return inner_from(after_open(html, open_tag(tag, **cond)), tag)
 
 
 # Container tags an attribute-selected element may have.
@@ -99,18 +136,27 @@ CONTAINER_TAGS = ("div", "ul", "ol", "dl", "dd", "dt", "li", "section", "nav", "
 
 def inner_by_attr(html: Column, name: str, value: str) -> Column:
     """Inner HTML of the first element of any container tag with attribute name="value"."""
-    any_open = open_tag(r"[A-Za-z][A-Za-z0-9]*", attr=(name, value))
-    tag_name = F.lower(F.regexp_extract(html, "(?s)<([A-Za-z][A-Za-z0-9]*)" + any_open[len(r"<[A-Za-z][A-Za-z0-9]*"):], 1))
+    any_tag = r"[A-Za-z][A-Za-z0-9]*"
+    pattern = open_tag(any_tag, attr=(name, value))
+    opening = _first_group(html, "(?s)(" + pattern + ".*)")
+    tag_name = F.lower(F.regexp_extract(opening, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
+    rest = F.regexp_replace(opening, r"(?s)^<[^>]*>", "")
     result = None
     for tag in CONTAINER_TAGS:
-        branch = inner(html, tag, attr=(name, value))
+        branch = inner_from(rest, tag)
         result = F.when(tag_name == tag, branch) if result is None else result.when(tag_name == tag, branch)
     return result
 
 
-def inner_from(rest: Column, tag: str) -> Column:
-    """Inner HTML given the text that follows an opening tag."""
-    return rest.substr(F.lit(1), _close_length(rest, tag))
+def with_inner(df, out: str, src: str, tag: str, **cond):
+    """Add column out: inner HTML of the first matching element inside column src.
+
+    The text after the opening tag is materialized in its own projection, so
+    the flat match and the depth count both read it without a second search.
+    """
+    rest = "_rest_" + out
+    staged = df.withColumn(rest, after_open(F.col(src), open_tag(tag, **cond)))
+    return staged.withColumn(out, inner_from(F.col(rest), tag)).drop(rest)
 
 
 def decode_entities(c: Column) -> Column:
@@ -138,29 +184,24 @@ def first_child_text(inner_html: Column, tag: str, **cond) -> Column:
 
 def attr(tag_html: Column, name: str) -> Column:
     """Value of an attribute of the first tag in tag_html; null when absent."""
-    pattern = r"""(?s)^<[^>]*?\s%s\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""" % re.escape(name)
-    found = tag_html.rlike(pattern)
-    value = F.concat(
-        F.regexp_extract(tag_html, pattern, 1),
-        F.regexp_extract(tag_html, pattern, 2),
-        F.regexp_extract(tag_html, pattern, 3),
-    )
-    return F.when(found, decode_entities(value))
+    pattern = r"""(?s)^<[^>]*?\s%s\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""" % re.escape(name)
+    quoted = _first_group(tag_html, pattern)
+    return decode_entities(F.regexp_replace(quoted, r"""(?s)^"(.*)"\z|^'(.*)'\z""", "$1$2"))
 
 
 def first_open_tag(html: Column, tag: str, **cond) -> Column:
     """The first matching opening tag itself; null when absent."""
-    open_re = open_tag(tag, **cond)
-    return F.when(html.rlike(open_re), F.regexp_extract(html, "(?s)(" + open_re + ")", 1))
+    return _first_group(html, "(?s)(" + open_tag(tag, **cond) + ")")
 
 
 def all_elements(html: Column, tag: str) -> Column:
-    """Array of (open tag, inner html) of every element of a tag that does not nest, such as a."""
-    pattern = r"(?s)(<%s(?:\s[^>]*)?>)(.*?)</%s\s*>" % (tag, tag)
-    return F.arrays_zip(
-        F.regexp_extract_all(html, F.lit(pattern), 1).alias("tag"),
-        F.regexp_extract_all(html, F.lit(pattern), 2).alias("inner"),
-    )
+    """Array of (tag, inner) of every element of a tag that does not nest, such as a."""
+    pattern = r"(?s)(<%s(?:\s[^>]*)?>.*?</%s\s*>)" % (tag, tag)
+    found = F.regexp_extract_all(html, F.lit(pattern), F.lit(1))
+    return F.transform(found, lambda e: F.struct(
+        F.regexp_extract(e, r"(?s)^(<[^>]*>)", 1).alias("tag"),
+        F.regexp_replace(e, r"(?s)^<[^>]*>|</%s\s*>\z" % tag, "").alias("inner"),
+    ))
 
 
 def split_before(html: Column, open_re: str) -> Column:

@@ -35,9 +35,9 @@ def _group(path: Column, pattern: str, idx: int) -> Column:
     return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, idx))
 
 
-def page_fields(url: Column) -> dict[str, Column]:
+def page_fields(url: Column, path: Column | None = None) -> dict[str, Column]:
     """page_kind, city, district_slug, band, page_no and listing_id of a page URL."""
-    path = path_of(url)
+    path = path if path is not None else path_of(url)
     kind = (
         F.when(path.rlike(INDEX_RE), "index")
         .when(path.rlike(DISTRICT_RE), "district")

@@ -27,20 +27,19 @@ def _fetched(pages: DataFrame, kind: str) -> DataFrame:
 
 # ---------------------------------------------------------------- index page
 
-def extract_districts(pages: DataFrame) -> DataFrame:
-    """Districts of each city's index page in page order, with URL slug and name."""
+def index_rows(pages: DataFrame) -> DataFrame:
+    """Per stored index page: the kept district links as (href, inner) pairs, in document order."""
     idx = _fetched(pages, "index")
     block = H.inner_by_attr(H.clean(F.col("html")), "data-role", "ershoufang")
-    links = idx.select(*PAGE_KEY, *_FETCH, H.all_elements(block, "a").alias("links"))
-    kept = links.select(
-        *PAGE_KEY, *_FETCH,
-        F.filter(
-            F.transform("links", lambda a: F.struct(
-                H.attr(a["tag"], "href").alias("href"), a["inner"].alias("inner"))),
-            lambda a: a["href"].startswith("/ershoufang"),
-        ).alias("links"),
-    )
-    chosen = first_attempt(kept, PAGE_KEY)
+    links = F.transform(H.all_elements(block, "a"), lambda a: F.struct(
+        H.attr(a["tag"], "href").alias("href"), a["inner"].alias("inner")))
+    return idx.select(*PAGE_KEY, *_FETCH,
+                      F.filter(links, lambda a: a["href"].startswith("/ershoufang")).alias("links"))
+
+
+def districts_from(rows: DataFrame) -> DataFrame:
+    """Districts of the first fetched index page of each city and day."""
+    chosen = first_attempt(rows, PAGE_KEY)
     out = chosen.select(*PAGE_KEY, F.posexplode("links").alias("pos", "a"))
     href = F.replace(F.col("a.href"), F.lit("/ershoufang/"), F.lit(""))
     return out.select(
@@ -51,6 +50,11 @@ def extract_districts(pages: DataFrame) -> DataFrame:
     )
 
 
+def extract_districts(pages: DataFrame) -> DataFrame:
+    """Districts of each city's index page in page order, with URL slug and name."""
+    return districts_from(index_rows(pages))
+
+
 # ---------------------------------------------------------------- district and band pages
 
 def _advertised(html) -> F.Column:
@@ -59,36 +63,35 @@ def _advertised(html) -> F.Column:
     return F.coalesce(F.when(is_digits(span), span.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
+def _per_page(rows: DataFrame, keys: list[str], value: F.Column, name: str, default) -> DataFrame:
+    """One row per key: value from the first fetched copy, default when no copy has HTML."""
+    fetched = F.col("html").isNotNull()
+    picked = first_attempt(rows.select(*keys, *_FETCH, fetched.alias("_ok"), F.when(fetched, value).alias(name)),
+                           keys, usable=F.col("_ok"), keep_unusable=True)
+    out = F.when(F.col("_usable"), F.col(name))
+    if default is not None:
+        out = F.coalesce(out, default)
+    return picked.select(*keys, out.alias(name))
+
+
 def extract_result_counts(pages: DataFrame) -> DataFrame:
     """Advertised listing count of every district and price-band page; 0 when unreadable."""
     slices = of_kind(pages, "district").unionByName(of_kind(pages, "band"))
     slices = slices.withColumn("band", F.when(F.col("page_kind") == "band", F.col("band")))
     keys = [*PAGE_KEY, "district_slug", "band"]
-    seen = slices.select(*keys).distinct()
-    counts = first_attempt(
-        slices.filter(F.col("html").isNotNull()).select(*keys, *_FETCH, _advertised(F.col("html")).alias("advertised")),
-        keys,
-    ).drop(*_FETCH)
-    return (
-        seen.join(counts, keys, "left")
-        .select(*keys, F.coalesce("advertised", F.lit(0).cast("bigint")).alias("advertised"))
-    )
+    return _per_page(slices, keys, _advertised(F.col("html")), "advertised", F.lit(0).cast("bigint"))
 
 
 def extract_page_counts(pages: DataFrame) -> DataFrame:
     """Number of list pages of each price band from the pager's JSON; null when unreadable."""
     bands = of_kind(pages, "band")
     keys = [*PAGE_KEY, "district_slug", "band"]
-    seen = bands.select(*keys).distinct()
     tag = H.first_open_tag(H.clean(F.col("html")), "div", cls_exact="page-box house-lst-page-box")
     data = H.attr(tag, "page-data")
     total = F.from_json(data, "totalPage BIGINT", {"mode": "PERMISSIVE"})["totalPage"]
     raw = F.get_json_object(data, "$.totalPage")
     total = F.when(raw.rlike(r"^-?[0-9]+\z"), total.try_cast("int"))
-    counts = first_attempt(
-        bands.filter(F.col("html").isNotNull()).select(*keys, *_FETCH, total.alias("total_pages")), keys
-    ).drop(*_FETCH)
-    return seen.join(counts, keys, "left").select(*keys, "total_pages")
+    return _per_page(bands, keys, total, "total_pages", None)
 
 
 # ---------------------------------------------------------------- list pages
@@ -108,53 +111,75 @@ def _list_items(html) -> F.Column:
     return F.transform(pieces, item)
 
 
-def extract_listing_ids(pages: DataFrame) -> DataFrame:
-    """Every listing ID shown on each list page with its position, repeats kept."""
+LIST_KEY = [*PAGE_KEY, "district_slug", "band", "page_no"]
+
+
+def list_rows(pages: DataFrame) -> DataFrame:
+    """Per stored list page: the hrefs of its items in document order."""
     lists = _fetched(pages, "list")
-    keys = [*PAGE_KEY, "district_slug", "band", "page_no"]
-    items = lists.select(*keys, *_FETCH, _list_items(F.col("html")).alias("hrefs"))
-    chosen = first_attempt(items, keys).drop(*_FETCH)
-    out = chosen.select(*keys, F.posexplode("hrefs").alias("pos", "href"))
+    return lists.select(*LIST_KEY, *_FETCH, _list_items(F.col("html")).alias("hrefs"))
+
+
+def listing_ids_from(rows: DataFrame) -> DataFrame:
+    """Items of the first fetched copy of each list page, with position and parsed ID."""
+    chosen = first_attempt(rows, LIST_KEY).drop(*_FETCH)
+    out = chosen.select(*LIST_KEY, F.posexplode("hrefs").alias("pos", "href"))
     digits = digits_only(F.col("href"))
     lid = F.when((F.length(digits) >= 1) & (F.length(digits) <= 18), digits.cast("bigint"))
-    return out.select(*keys, (F.col("pos") + 1).cast("int").alias("pos"), "href", lid.alias("listing_id"))
+    return out.select(*LIST_KEY, (F.col("pos") + 1).cast("int").alias("pos"), "href", lid.alias("listing_id"))
+
+
+def extract_listing_ids(pages: DataFrame) -> DataFrame:
+    """Every listing ID shown on each list page with its position, repeats kept."""
+    return listing_ids_from(list_rows(pages))
 
 
 # ---------------------------------------------------------------- detail pages
 
 def detail_blocks(df: DataFrame) -> DataFrame:
-    """Add the detail page's blocks; each is computed once and reused below."""
-    h = H.clean(F.col("html"))
-    staged = df.withColumn("_h", h)
-    h = F.col("_h")
-    staged = staged.select(
-        "*",
-        H.has_element(h, H.open_tag("div", cls_exact="icon-404 icon fl")).alias("_is404"),
-        H.stripped_text(H.inner(h, "span", cls_token="total")).alias("_total"),
-        H.text(H.inner(h, "div", cls_token="unitPrice")).alias("_unit"),
-        H.inner(h, "div", cls_token="room").alias("_room"),
-        H.inner(h, "div", cls_token="communityName").alias("_community"),
-        H.all_elements(H.inner(h, "div", cls_token="areaName"), "a").alias("_area_links"),
-        H.inner(h, "div", cls_exact="newwrap baseinform").alias("_info"),
-    ).drop("_h")
-    info = F.col("_info")
+    """Add the detail page's blocks and header texts as columns, each computed once.
+
+    The blocks are found in successive projections (outer blocks, then the
+    blocks inside them), so no block search is repeated for the fields below.
+    """
+    staged = df.withColumn("_h", H.clean(F.col("html")))
+    staged = staged.withColumn("_is404", H.has_element(F.col("_h"), H.open_tag("div", cls_exact="icon-404 icon fl")))
+    for out, tag, cond in [
+        ("_total_in", "span", {"cls_token": "total"}),
+        ("_unit_in", "div", {"cls_token": "unitPrice"}),
+        ("_room_in", "div", {"cls_token": "room"}),
+        ("_community_in", "div", {"cls_token": "communityName"}),
+        ("_area_in", "div", {"cls_token": "areaName"}),
+        ("_info", "div", {"cls_exact": "newwrap baseinform"}),
+    ]:
+        staged = H.with_inner(staged, out, "_h", tag, **cond)
+    staged = staged.drop("_h")
+    staged = H.with_inner(staged, "_main_in", "_room_in", "div", cls_token="mainInfo")
+    staged = H.with_inner(staged, "_base_in", "_info", "div", cls_token="base")
+    staged = H.with_inner(staged, "_trans_in", "_info", "div", cls_token="transaction")
+    area_links = H.all_elements(F.col("_area_in"), "a")
+    community_links = H.all_elements(F.col("_community_in"), "a")
     return staged.select(
-        "*",
-        H.text(H.inner(info, "div", cls_token="base")).alias("_base"),
-        H.text(H.inner(info, "div", cls_token="transaction")).alias("_trans"),
+        *[c for c in df.columns], "_is404", "_info",
+        H.stripped_text(F.col("_total_in")).alias("_total"),
+        H.text(F.col("_unit_in")).alias("_unit"),
+        H.stripped_text(F.col("_main_in")).alias("_layout"),
+        H.stripped_text(F.get(community_links, 0)["inner"]).alias("_community"),
+        H.stripped_text(F.get(area_links, 0)["inner"]).alias("_district"),
+        H.stripped_text(F.get(area_links, 1)["inner"]).alias("_subarea"),
+        H.text(F.col("_base_in")).alias("_base"),
+        H.text(F.col("_trans_in")).alias("_trans"),
     )
 
 
 def header_fields() -> dict:
-    links = F.col("_area_links")
-    community_links = H.all_elements(F.col("_community"), "a")
     return {
         "total_price": F.col("_total"),
         "unit_price": strip(F.replace(F.col("_unit"), F.lit("元/平米"), F.lit(""))),
-        "layout": H.first_child_text(F.col("_room"), "div", cls_token="mainInfo"),
-        "community": H.stripped_text(F.get(community_links, 0)["inner"]),
-        "district": H.stripped_text(F.get(links, 0)["inner"]),
-        "subarea": H.stripped_text(F.get(links, 1)["inner"]),
+        "layout": F.col("_layout"),
+        "community": F.col("_community"),
+        "district": F.col("_district"),
+        "subarea": F.col("_subarea"),
     }
 
 
@@ -253,15 +278,11 @@ def extract_district_deals(pages: DataFrame) -> DataFrame:
     """Yesterday's deals from each district market page; missing or unknown counts 0."""
     market = of_kind(pages, "district_market")
     keys = [*PAGE_KEY, "district_slug"]
-    seen = market.select(*keys).distinct()
     item = H.inner(H.clean(F.col("html")), "div", cls_exact="item item-1-2")
     num = H.inner(item, "div", cls_token="num")
     raw = remove_spaces(H.text(H.inner(num, "span")))
     deals = F.when(~raw.contains("暂无数据") & is_digits(raw), raw.try_cast("bigint"))
-    got = first_attempt(
-        market.filter(F.col("html").isNotNull()).select(*keys, *_FETCH, deals.alias("deals")), keys
-    ).drop(*_FETCH)
-    return seen.join(got, keys, "left").select(*keys, F.coalesce("deals", F.lit(0).cast("bigint")).alias("deals"))
+    return _per_page(market, keys, deals, "deals", F.lit(0).cast("bigint"))
 
 
 NUM_DIV = H.open_tag("div", cls_token="num")
@@ -270,20 +291,16 @@ NUM_DIV = H.open_tag("div", cls_token="num")
 def extract_market_counters(pages: DataFrame) -> DataFrame:
     """The site's new-listing, new-customer and viewing counters from each city market page."""
     market = of_kind(pages, "city_market")
-    seen = market.select(*PAGE_KEY).distinct()
     box = H.inner(H.clean(F.col("html")), "div", cls_token="box-l-b")
     nums = F.transform(
         H.split_before(box, NUM_DIV),
         lambda piece: H.stripped_text(H.inner_from(F.regexp_replace(piece, "(?s)^" + NUM_DIV, ""), "div")),
     )
-    got = first_attempt(
-        market.filter(F.col("html").isNotNull()).select(*PAGE_KEY, *_FETCH, nums.alias("nums")), PAGE_KEY
-    )
+    got = _per_page(market, PAGE_KEY, nums, "nums", None)
     counters = [to_long(F.get(F.col("nums"), i)) for i in range(3)]
-    got = got.select(
+    return got.select(
         *PAGE_KEY,
         counters[0].alias("site_new_listings"),
         counters[1].alias("site_new_customers"),
         counters[2].alias("site_viewings"),
     )
-    return seen.join(got, PAGE_KEY, "left")

@@ -9,9 +9,13 @@ from estatetrack.functions import urls
 
 
 def label(pages: DataFrame) -> DataFrame:
-    """Add city, page_kind, district_slug, band, page_no and listing_id from each URL."""
-    fields = urls.page_fields(F.col("url"))
-    return pages.select("*", *[c.alias(n) for n, c in fields.items()])
+    """Add city, page_kind, district_slug, band, page_no and listing_id from each URL.
+
+    The URL's path is cut once and the shapes are matched against it.
+    """
+    staged = pages.withColumn("_path", urls.path_of(F.col("url")))
+    fields = urls.page_fields(F.col("url"), F.col("_path"))
+    return staged.select(*pages.columns, *[c.alias(n) for n, c in fields.items()])
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
@@ -28,12 +32,23 @@ def of_kind(pages: DataFrame, kind: str) -> DataFrame:
     return label(pages).filter(F.col("page_kind") == kind)
 
 
-def first_attempt(df: DataFrame, keys: list[str], usable=None) -> DataFrame:
+def first_attempt(df: DataFrame, keys: list[str], usable=None, keep_unusable: bool = False) -> DataFrame:
     """Per key, the usable row with the lowest attempt, then lowest fetch_id.
 
-    Call this on extracted, narrow rows so that no HTML is shuffled.
+    With keep_unusable, keys without a usable row keep one row, flagged by the
+    _usable column. Window partitions group null keys together, so keys such
+    as a district page's null band need no null-safe join.
+
+    Call this on extracted, narrow rows so that no HTML is shuffled. Usability
+    is ranked inside the window rather than filtered before it: a filter on an
+    extracted column would be pushed below the extraction and evaluate it twice.
     """
+    order = [F.col("attempt").asc(), F.col("fetch_id").asc()]
     if usable is not None:
-        df = df.filter(usable)
-    w = Window.partitionBy(*keys).orderBy(F.col("attempt").asc(), F.col("fetch_id").asc())
-    return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+        df = df.withColumn("_usable", usable)
+        order = [F.col("_usable").desc()] + order
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    if usable is not None and not keep_unusable:
+        out = out.filter(F.col("_usable")).drop("_usable")
+    return out
