@@ -110,18 +110,20 @@ def price_rises(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("change_kind") == "rise").select(*PRICE_CHANGE_COLUMNS)
 
 
-def change_counts(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def change_counts(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
     """Listings, added, removed, cheaper, dearer and unchanged per city and day.
 
+    snapshots are the stored rows, copies included: the snapshot holds one row
+    per distinct listing, so its size is a distinct count of the stored IDs.
     The five change counts are null on days that are not compared.
     """
-    listings = snapshot.groupBy(*DAY).agg(F.count(F.lit(1)).alias("n_listings"))
+    listings = snapshots.groupBy(*DAY).agg(F.countDistinct("listing_id").alias("n_listings"))
     counts = changes.groupBy(*DAY).agg(*[
         F.count(F.when(F.col("change_kind") == k, 1)).alias(n)
         for k, n in [("added", "n_added"), ("removed", "n_removed"), ("drop", "n_drops"),
                      ("rise", "n_rises"), ("same", "n_unchanged")]
     ])
-    days = city_days(snapshot).select(*DAY, "has_prev")
+    days = city_days(snapshots).select(*DAY, "has_prev")
     out = listings.join(days, DAY).join(counts, DAY, "left")
     figures = ["n_added", "n_removed", "n_drops", "n_rises", "n_unchanged"]
     return out.select(
