@@ -59,6 +59,11 @@ def has_element(html: Column, open_re: str) -> Column:
     return html.rlike(open_re)
 
 
+def let(value: Column, body) -> Column:
+    """body(v) with v bound to value, so body may use v often while value is computed once."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _first_group(html: Column, pattern: str) -> Column:
     """Group 1 of the first match, or null when there is none; reads html once."""
     return F.get(F.regexp_extract_all(html, F.lit(pattern), F.lit(1)), 0)
@@ -75,9 +80,13 @@ def inner_from(rest: Column, tag: str) -> Column:
     One anchored pattern matches balanced same-name tags up to a fixed depth
     over the element alone; only deeper nesting takes the depth count below.
     """
-    balanced = _first_group(rest, r"(?s)^(%s)</%s\s*+>" % (_balanced_content(tag, BALANCED_DEPTH), tag))
-    guarded = F.when(F.length(rest) <= BALANCED_MAX_CHARS, balanced)
-    return F.coalesce(guarded, _nested_inner(rest, tag))
+    pattern = r"(?s)^(%s)</%s\s*+>" % (_balanced_content(tag, BALANCED_DEPTH), tag)
+
+    def cut(r):
+        balanced = F.when(F.length(r) <= BALANCED_MAX_CHARS, _first_group(r, pattern))
+        return F.coalesce(balanced, _nested_inner(r, tag))
+
+    return let(rest, cut)
 
 
 # Nesting depth of same-name tags the single-pass pattern handles; deeper
@@ -138,14 +147,16 @@ def inner_by_attr(html: Column, name: str, value: str) -> Column:
     """Inner HTML of the first element of any container tag with attribute name="value"."""
     any_tag = r"[A-Za-z][A-Za-z0-9]*"
     pattern = open_tag(any_tag, attr=(name, value))
-    opening = _first_group(html, "(?s)(" + pattern + ".*)")
-    tag_name = F.lower(F.regexp_extract(opening, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
-    rest = F.regexp_replace(opening, r"(?s)^<[^>]*>", "")
-    result = None
-    for tag in CONTAINER_TAGS:
-        branch = inner_from(rest, tag)
-        result = F.when(tag_name == tag, branch) if result is None else result.when(tag_name == tag, branch)
-    return result
+    def by_tag(opening):
+        tag_name = F.lower(F.regexp_extract(opening, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
+        rest = F.regexp_replace(opening, r"(?s)^<[^>]*>", "")
+        result = None
+        for tag in CONTAINER_TAGS:
+            branch = inner_from(rest, tag)
+            result = F.when(tag_name == tag, branch) if result is None else result.when(tag_name == tag, branch)
+        return result
+
+    return let(_first_group(html, "(?s)(" + pattern + ".*)"), by_tag)
 
 
 def with_inner(df, out: str, src: str, tag: str, **cond):

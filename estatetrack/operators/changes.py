@@ -43,20 +43,21 @@ def diff(snapshot: DataFrame, days: DataFrame | None = None) -> DataFrame:
         .when(retained, "same")
         .when(F.col("has_prev"), "added")
     )
-    current = flagged.select(
-        *S.SNAPSHOT_COLUMNS,
-        kind.alias("change_kind"),
-        F.when(retained, F.col("_prev_price")).alias("old_total_price"),
-        F.when(retained, F.col("_prev_unit")).alias("old_unit_price"),
-    ).filter(F.col("change_kind").isNotNull())
     gone = F.col("has_next") & (F.col("_next_date").isNull() | (F.col("_next_date") != F.date_add(d, 1)))
-    removed = flagged.filter(gone).select(
-        *[F.date_add(d, 1).alias(c) if c == "snapshot_date" else F.col(c) for c in S.SNAPSHOT_COLUMNS],
-        F.lit("removed").alias("change_kind"),
-        F.lit(None).cast(S.PRICE).alias("old_total_price"),
-        F.lit(None).cast(S.PRICE).alias("old_unit_price"),
+    # Each row yields its own day's change and, when it is the last day before
+    # a removal, the removal on the next day: one pass, no union.
+    own = F.struct(d.alias("_day"), kind.alias("change_kind"),
+                   F.when(retained, F.col("_prev_price")).alias("old_total_price"),
+                   F.when(retained, F.col("_prev_unit")).alias("old_unit_price"))
+    removal = F.struct(F.date_add(d, 1).alias("_day"), F.lit("removed").alias("change_kind"),
+                       F.lit(None).cast(S.PRICE).alias("old_total_price"),
+                       F.lit(None).cast(S.PRICE).alias("old_unit_price"))
+    events = F.filter(F.array(F.when(kind.isNotNull(), own), F.when(gone, removal)), lambda e: e.isNotNull())
+    exploded = flagged.select(*S.SNAPSHOT_COLUMNS, F.explode(events).alias("_e"))
+    return exploded.select(
+        *[F.col("_e._day").alias(c) if c == "snapshot_date" else F.col(c) for c in S.SNAPSHOT_COLUMNS],
+        "_e.change_kind", "_e.old_total_price", "_e.old_unit_price",
     )
-    return current.unionByName(removed)
 
 
 def with_amounts(changes: DataFrame) -> DataFrame:
