@@ -1,13 +1,12 @@
 """Stored snapshots: one row per listing, city and day, and which days were captured.
 
-All per-listing work is partitioned by (city, listing_id). The pick of the
-latest crawl of a day and the look-back to the previous day are windows over
-that one partitioning and sort order, so one shuffle serves both.
+The pick of the latest crawl of a day is an aggregate on the full listing key;
+per-listing look-backs then partition the picked rows by (city, listing_id).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatetrack import schema as S
@@ -16,20 +15,20 @@ LISTING = ["city", "listing_id"]
 DAY = ["city", "snapshot_date"]
 
 
-def _by_listing(df: DataFrame) -> DataFrame:
-    return df.repartition(*[F.col(c) for c in LISTING])
-
-
 def latest(snapshots: DataFrame, with_counts: bool = False) -> DataFrame:
     """Per city, day and listing_id, the stored row with the latest crawled_at.
 
-    Rows tied on crawled_at are stored copies of one another.
+    An aggregate rather than a window: stored copies of a row are combined in
+    every task before the shuffle, so even a key stored a huge number of times
+    reaches its final task as one partial row. Rows tied on crawled_at are
+    copies of one another.
     """
-    w = Window.partitionBy(*LISTING, "snapshot_date").orderBy(F.col("crawled_at").desc())
-    ranked = _by_listing(snapshots).withColumn("_rank", F.row_number().over(w))
+    rest = [c for c in snapshots.columns if c not in S.KEY]
+    aggs = [F.max_by(F.struct(*rest), "crawled_at").alias("_row")]
     if with_counts:
-        ranked = ranked.withColumn("n_rows", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+        aggs.append(F.count(F.lit(1)).alias("n_rows"))
+    picked = snapshots.groupBy(*S.KEY).agg(*aggs)
+    return picked.select(*S.KEY, *[F.col("_row." + c).alias(c) for c in rest], *(["n_rows"] if with_counts else []))
 
 
 def city_days(snapshot: DataFrame) -> DataFrame:

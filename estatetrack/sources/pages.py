@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatetrack.functions import urls
@@ -36,19 +36,23 @@ def first_attempt(df: DataFrame, keys: list[str], usable=None, keep_unusable: bo
     """Per key, the usable row with the lowest attempt, then lowest fetch_id.
 
     With keep_unusable, keys without a usable row keep one row, flagged by the
-    _usable column. Window partitions group null keys together, so keys such
-    as a district page's null band need no null-safe join.
+    _usable column. Grouping keeps null keys together, so keys such as a
+    district page's null band need no null-safe join.
 
+    An aggregate (min_by over the ordering) rather than a window: retries and
+    stored copies of a page are combined in each task before the shuffle.
     Call this on extracted, narrow rows so that no HTML is shuffled. Usability
-    is ranked inside the window rather than filtered before it: a filter on an
+    is part of the ordering rather than a filter before it: a filter on an
     extracted column would be pushed below the extraction and evaluate it twice.
     """
-    order = [F.col("attempt").asc(), F.col("fetch_id").asc()]
-    if usable is not None:
-        df = df.withColumn("_usable", usable)
-        order = [F.col("_usable").desc()] + order
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
-    if usable is not None and not keep_unusable:
+    flag = usable if usable is not None else F.lit(True)
+    df = df.withColumn("_usable", flag)
+    payload = [c for c in df.columns if c not in keys]
+    order = F.struct((~F.col("_usable")).alias("u"), F.col("attempt").alias("a"), F.col("fetch_id").alias("f"))
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), order).alias("_row"))
+    out = picked.select(*keys, *[F.col("_row." + c).alias(c) for c in payload])
+    if usable is None:
+        return out.drop("_usable")
+    if not keep_unusable:
         out = out.filter(F.col("_usable")).drop("_usable")
     return out
