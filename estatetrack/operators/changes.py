@@ -35,7 +35,9 @@ def diff(snapshot: DataFrame, days: DataFrame | None = None) -> DataFrame:
         F.lead("snapshot_date").over(w).alias("_next_date"),
     )
     days = days if days is not None else city_days(snapshot)
-    flagged = linked.join(days, DAY, "inner")
+    # The city-day table is bounded by cities x calendar days: broadcast it, so
+    # the listing rows keep their (city, listing_id) partitioning.
+    flagged = linked.join(F.broadcast(days), DAY, "inner")
     retained = F.col("_prev_date") == F.date_sub(d, 1)
     kind = (
         F.when(retained & (F.col("total_price") < F.col("_prev_price")), "drop")

@@ -48,7 +48,8 @@ def listed_ids(pages: DataFrame | None = None, *, index: DataFrame | None = None
     districts = X.districts_from(index).select("city", "snapshot_date", "district_slug", "position")
     # A district listed twice on one index page keeps its first position.
     districts = districts.groupBy("city", "snapshot_date", "district_slug").agg(F.min("position").alias("district_position"))
-    return ids.join(districts, ["city", "snapshot_date", "district_slug"], "inner")
+    # One row per indexed district and crawl day: bounded by the site's district lists.
+    return ids.join(F.broadcast(districts), ["city", "snapshot_date", "district_slug"], "inner")
 
 
 def _valid_choice(judged: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Stored snapshots: one row per listing, city and day, and which days were captured.
 
-The pick of the latest crawl of a day is an aggregate on the full listing key;
-per-listing look-backs then partition the picked rows by (city, listing_id).
+All per-listing work is partitioned by (city, listing_id). Tables of captured
+city-days are bounded by the number of cities times the calendar days, never by
+the number of listings, and are broadcast to the listing side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatetrack import schema as S
@@ -18,17 +19,17 @@ DAY = ["city", "snapshot_date"]
 def latest(snapshots: DataFrame, with_counts: bool = False) -> DataFrame:
     """Per city, day and listing_id, the stored row with the latest crawled_at.
 
-    An aggregate rather than a window: stored copies of a row are combined in
-    every task before the shuffle, so even a key stored a huge number of times
-    reaches its final task as one partial row. Rows tied on crawled_at are
-    copies of one another.
+    Rows are hash-partitioned by (city, listing_id); the pick is a window on
+    that partitioning, and the diff's look-back windows reuse the same
+    partitioning and sort order, so snapshot and diff cost one shuffle. Rows
+    tied on crawled_at are stored copies of one another.
     """
-    rest = [c for c in snapshots.columns if c not in S.KEY]
-    aggs = [F.max_by(F.struct(*rest), "crawled_at").alias("_row")]
+    w = Window.partitionBy(*LISTING, "snapshot_date").orderBy(F.col("crawled_at").desc())
+    ranked = snapshots.repartition(*[F.col(c) for c in LISTING]).withColumn("_rank", F.row_number().over(w))
     if with_counts:
-        aggs.append(F.count(F.lit(1)).alias("n_rows"))
-    picked = snapshots.groupBy(*S.KEY).agg(*aggs)
-    return picked.select(*S.KEY, *[F.col("_row." + c).alias(c) for c in rest], *(["n_rows"] if with_counts else []))
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = ranked.withColumn("n_rows", F.count(F.lit(1)).over(whole))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def city_days(snapshot: DataFrame) -> DataFrame:
@@ -49,5 +50,5 @@ def city_days(snapshot: DataFrame) -> DataFrame:
 def scan_snapshot(snapshots: DataFrame) -> DataFrame:
     """Chosen row per listing, city and day with its stored copies and whether the day before was captured."""
     chosen = latest(snapshots, with_counts=True)
-    days = city_days(chosen).select(*DAY, F.col("has_prev").alias("previous_day_captured"))
-    return chosen.join(days, DAY, "left").select(*S.SNAPSHOT_COLUMNS, "n_rows", "previous_day_captured")
+    days = city_days(snapshots).select(*DAY, F.col("has_prev").alias("previous_day_captured"))
+    return chosen.join(F.broadcast(days), DAY, "left").select(*S.SNAPSHOT_COLUMNS, "n_rows", "previous_day_captured")

@@ -130,7 +130,7 @@ def relisted_listings(snapshot: DataFrame, snapshots_raw: DataFrame | None = Non
     src = snapshots_raw if snapshots_raw is not None else snapshot
     days = src.select(*DAY).distinct()
     numbered = days.withColumn("_day_no", F.row_number().over(Window.partitionBy("city").orderBy("snapshot_date")))
-    rows = snapshot.select(*LISTING, "snapshot_date", "total_price").join(numbered, DAY)
+    rows = snapshot.select(*LISTING, "snapshot_date", "total_price").join(F.broadcast(numbered), DAY)
     w = Window.partitionBy(*LISTING).orderBy("snapshot_date")
     linked = rows.select(
         "*",
@@ -138,7 +138,7 @@ def relisted_listings(snapshot: DataFrame, snapshots_raw: DataFrame | None = Non
         F.lag("total_price").over(w).alias("price_before"),
     ).filter(F.col("_day_no") - F.col("_prev_no") > 1)
     gone = numbered.select("city", F.col("_day_no").alias("_gone_no"), F.col("snapshot_date").alias("gone_from"))
-    out = linked.join(gone, (linked["city"] == gone["city"]) & (gone["_gone_no"] == linked["_prev_no"] + 1)) \
+    out = linked.join(F.broadcast(gone), (linked["city"] == gone["city"]) & (gone["_gone_no"] == linked["_prev_no"] + 1)) \
         .drop(gone["city"])
     return out.select(
         *LISTING, "gone_from", F.col("snapshot_date").alias("back_on"),
