@@ -26,7 +26,7 @@ from estatetrack.operators.snapshots import DAY, city_days, latest, scan_snapsho
 from estatetrack.operators.summary import summarize
 from estatetrack.plans import backfill as B
 from estatetrack.plans import daily as D
-from estatetrack.session import checkpoint_root, new_work_dir
+from estatetrack.session import checkpoint_root, new_work_dir, stage
 from estatetrack.sources import sinks, tables
 from estatetrack.sources.pages import scan_pages as _scan_pages
 from estatetrack.streaming import change_feed as CF
@@ -100,6 +100,13 @@ def validate_listings(spark, data_dir):
     return L.validate_listings(_pages(spark, data_dir))
 
 
+def rejected_pages(spark, data_dir):
+    """Quarantine: every stored detail page that failed a check, with its reason, URL and fetch time."""
+    checkpoint_root(spark)
+    judged = stage(L.judged_details(_pages(spark, data_dir)), "judged")
+    return L.rejected_pages(judged)
+
+
 def build_listings(spark, data_dir):
     return L.build_listings(_pages(spark, data_dir))
 
@@ -113,7 +120,7 @@ def snapshot_from_pages(spark, data_dir):
     checkpoint_root(spark)
     pages = _pages(spark, data_dir)
     out = new_work_dir(spark, "snapshot_from_pages")
-    judged = L.judged_details(pages).checkpoint(eager=True)
+    judged = stage(L.judged_details(pages), "judged")
     scope = pages.select(urls.city_of(F.col("url")).alias("city"), "snapshot_date") \
         .filter(F.col("city").isNotNull()).distinct()
     sinks.replace_partitions(L.rejected_pages(judged), f"{out}/rejected_pages", scope)
@@ -200,7 +207,7 @@ def daily_listing_changes(spark, data_dir):
     """Added, removed, cheaper and dearer listings of every compared city and day, also stored as four sets."""
     checkpoint_root(spark)
     snaps = _snaps(spark, data_dir)
-    changes = C.snapshot_diff(snaps).checkpoint(eager=True)
+    changes = stage(C.snapshot_diff(snaps), "changes")
     out = new_work_dir(spark, "daily_listing_changes")
     compared = city_days(snaps).filter("has_prev").select(*DAY)
     D.write_change_sets(changes, D.tables(out), compared)
@@ -324,7 +331,7 @@ def _appended(spark, data_dir):
 def summary_history_append(spark, data_dir):
     """The stored history extended with the computed daily rows, stored one partition per city and day."""
     checkpoint_root(spark)
-    appended = _appended(spark, data_dir).checkpoint(eager=True)
+    appended = stage(_appended(spark, data_dir), "appended")
     out = new_work_dir(spark, "summary_history") + "/summary_history"
     D.append_history(appended, out, _days_in(_snaps(spark, data_dir)))
     return sinks.read_partitioned(spark, out, S.SUMMARY).select(*S.SUMMARY_COLUMNS)
@@ -410,22 +417,22 @@ def write_results(spark, data_dir):
     """Store the four change sets and the summary by city and day, with CSV copies; count what was written."""
     checkpoint_root(spark)
     snaps = _snaps(spark, data_dir)
-    changes = C.snapshot_diff(snaps).checkpoint(eager=True)
+    changes = stage(C.snapshot_diff(snaps), "changes")
     out = new_work_dir(spark, "results")
     paths = D.tables(out)
-    compared = city_days(snaps).filter("has_prev").select(*DAY).checkpoint(eager=True)
+    compared = stage(city_days(snaps).filter("has_prev").select(*DAY), "compared")
     D.write_change_sets(changes, paths, compared)
     summary = _daily_summary(spark, data_dir)
     sinks.replace_partitions(summary, paths["daily_summary"], _days_in(snaps))
     counts = []
     for kind, name in D.CHANGE_SETS.items():
-        stored = spark.read.option("basePath", paths[name]).parquet(paths[name])
+        stored = sinks.read_partitioned(spark, paths[name], D.change_set_schema(kind))
         sinks.write_csv(stored, f"{out}/csv/{name}")
         per_day = stored.groupBy(*DAY).agg(F.count(F.lit(1)).alias("n_rows"))
         counts.append(compared.join(per_day, DAY, "left").select(
             *DAY, F.lit(name.replace("_listings", "").replace("price_", "")).alias("result"),
             F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")))
-    stored = spark.read.option("basePath", paths["daily_summary"]).parquet(paths["daily_summary"])
+    stored = sinks.read_partitioned(spark, paths["daily_summary"], S.SUMMARY)
     sinks.write_csv(stored, f"{out}/csv/daily_summary")
     counts.append(stored.groupBy(*DAY).agg(F.count(F.lit(1)).alias("n_rows")).select(
         *DAY, F.lit("summary").alias("result"), "n_rows"))

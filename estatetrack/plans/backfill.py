@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estatetrack import schema as S
 from estatetrack.functions import urls
 from estatetrack.operators.listings import judged_details, rejected_pages, snapshot_from_pages
-from estatetrack.session import checkpoint_root
+from estatetrack.session import checkpoint_root, stage
 from estatetrack.sources import sinks
 
 
@@ -36,9 +36,9 @@ def reextract_backfill(spark: SparkSession, pages: DataFrame, out_dir: str) -> D
     done = _done_days(spark, paths["backfill_marks"])
     if done is not None:
         scope = scope.join(done, ["city", "snapshot_date"], "left_anti")
-    scope = scope.checkpoint(eager=True)
+    scope = stage(scope, "scope")
     todo = pages.join(F.broadcast(scope.select("snapshot_date").distinct()), "snapshot_date", "left_semi")
-    judged = judged_details(todo).join(scope, ["city", "snapshot_date"], "left_semi").checkpoint(eager=True)
+    judged = stage(judged_details(todo).join(scope, ["city", "snapshot_date"], "left_semi"), "judged")
     sinks.replace_partitions(rejected_pages(judged), paths["rejected_pages"], scope)
     snapshot = snapshot_from_pages(todo, judged).join(scope, ["city", "snapshot_date"], "left_semi")
     sinks.replace_partitions(snapshot, paths["snapshots"], scope)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatetrack import schema as S
 from estatetrack.operators import changes as C
@@ -24,11 +25,20 @@ from estatetrack.operators.listings import judged_details, rejected_pages, snaps
 from estatetrack.operators.snapshots import DAY, latest
 from estatetrack.operators.summary import summarize
 from estatetrack.functions import urls
-from estatetrack.session import checkpoint_root
+from estatetrack.session import checkpoint_root, stage
 from estatetrack.sources import sinks
 
 CHANGE_SETS = {"added": "added_listings", "removed": "removed_listings", "drop": "price_drops", "rise": "price_rises"}
 
+PRICE_CHANGE_SCHEMA = T.StructType(list(S.LISTING_SNAPSHOTS.fields) + [
+    T.StructField("old_total_price", S.PRICE), T.StructField("change_amount", S.PRICE),
+    T.StructField("change_pct", S.PCT), T.StructField("old_unit_price", S.PRICE),
+])
+
+
+def change_set_schema(kind: str) -> T.StructType:
+    return PRICE_CHANGE_SCHEMA if kind in ("drop", "rise") else S.LISTING_SNAPSHOTS
+
 
 def tables(out_dir: str) -> dict[str, str]:
     """Locations of the tables a daily run writes below out_dir."""
@@ -49,7 +59,7 @@ def write_snapshot(snapshot: DataFrame, path: str, scope: DataFrame | None = Non
     return sinks.read_partitioned(snapshot.sparkSession, path, schema).select(*schema.fieldNames())
 
 
-def write_change_sets(changes: DataFrame, paths: dict[str, str], scope: DataFrame) -> dict[str, int]:
+def write_change_sets(changes: DataFrame, paths: dict[str, str], scope: DataFrame) -> None:
     """Write the four change sets, each its own table; an empty set clears the day."""
     for kind, name in CHANGE_SETS.items():
         rows = changes.filter(F.col("change_kind") == kind)
@@ -69,9 +79,10 @@ def daily_run(spark: SparkSession, pages: DataFrame, stored_snapshots: DataFrame
 
     # 1. Today's snapshot from pages; rejected pages go to quarantine.
     # Pages are judged and extracted once; the snapshot and the quarantine both read the result.
-    judged = judged_details(today_pages).checkpoint(eager=True)
+    judged = stage(judged_details(today_pages), "judged")
     sinks.replace_partitions(rejected_pages(judged), paths["rejected_pages"], run_cities)
-    today = write_snapshot(snapshot_from_pages(today_pages, judged), paths["snapshots"], run_cities)
+    today = write_snapshot(snapshot_from_pages(today_pages, judged), paths["snapshots"], run_cities) \
+        .filter(F.col("snapshot_date") == F.lit(day))
 
     # 2. Diff with yesterday's stored snapshot.
     yesterday = latest(stored_snapshots.filter(F.col("snapshot_date") == F.lit(day - dt.timedelta(days=1))))
@@ -85,7 +96,7 @@ def daily_run(spark: SparkSession, pages: DataFrame, stored_snapshots: DataFrame
         F.coalesce("_today", F.lit(False)).alias("has_next"))
     days = today_days.unionByName(yesterday_days)
     changes = C.with_amounts(C.diff(combined, days)).filter(F.col("snapshot_date") == F.lit(day))
-    changes = changes.checkpoint(eager=True)
+    changes = stage(changes, "changes")
     write_change_sets(changes, paths, run_cities)
 
     # 3. Summary, district prices, history, digest.
@@ -115,7 +126,7 @@ def append_history(appended: DataFrame, path: str, scope: DataFrame) -> None:
     """Write the history: stored days once, and the run's days replaced on every run."""
     spark = appended.sparkSession
     try:
-        existing = sinks.read_partitioned(spark, path, S.SUMMARY).select(*DAY).distinct().checkpoint(eager=True)
+        existing = stage(sinks.read_partitioned(spark, path, S.SUMMARY).select(*DAY).distinct(), "existing")
         new_days = appended.join(existing, DAY, "left_anti")
     except AnalysisException:  # no history written yet
         new_days = appended

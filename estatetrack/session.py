@@ -48,3 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, name: str):
+    """Write df once to a fresh folder in the shared checkpoint folder and read it back.
+
+    Cuts lineage like checkpoint(), but computes df a single time: a reliable
+    checkpoint of an uncached plan runs it once to count and again to save.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estatetrack import schema as S
 from estatetrack.operators import changes as C
+from estatetrack.session import stage
+from estatetrack.session import stage
 from estatetrack.sources import sinks
 
 DAY = ["city", "snapshot_date"]
@@ -35,8 +37,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(paths["state"]))
     touched = batch.select(*DAY).distinct()
-    scope = touched.unionByName(touched.select("city", F.date_add("snapshot_date", 1).alias("snapshot_date"))) \
-        .distinct().checkpoint(eager=True)
+    scope = stage(touched.unionByName(touched.select("city", F.date_add("snapshot_date", 1).alias("snapshot_date")))
+                  .distinct(), "scope")
     bounds = scope.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     if bounds[0] is None:
         return

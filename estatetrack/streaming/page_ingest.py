@@ -20,6 +20,8 @@ from estatetrack import schema as S
 from estatetrack.functions import urls
 from estatetrack.operators import extract as X
 from estatetrack.operators.listings import judged_details, rejected_pages, snapshot_from_pages
+from estatetrack.session import stage
+from estatetrack.session import stage
 from estatetrack.sources import sinks
 
 STATE = ("index", "lists", "details")
@@ -53,8 +55,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     extracted = {"index": X.index_rows(batch), "lists": X.list_rows(batch), "details": judged_details(batch)}
     for name, df in extracted.items():
         _store(df, paths[name], batch_id)
-    scope = batch.select(urls.city_of(F.col("url")).alias("city"), "snapshot_date") \
-        .filter(F.col("city").isNotNull()).distinct().checkpoint(eager=True)
+    scope = stage(batch.select(urls.city_of(F.col("url")).alias("city"), "snapshot_date")
+                  .filter(F.col("city").isNotNull()).distinct(), "scope")
     days = scope.select("snapshot_date").distinct()
     state = {name: _load(spark, paths[name], df, days) for name, df in extracted.items()}
     judged = state["details"]
