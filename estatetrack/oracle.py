@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result plain SQL can state.
+"""DuckDB SQL stating the result of the jobs that plain SQL can state.
 
 Each operators/<job>.sql file is DuckDB SQL over the stored tables registered
 as views under their names. The tests run it beside the Spark job and compare
@@ -18,7 +18,7 @@ def all_sql() -> dict[str, str]:
 
 def duckdb_result(sql: str, data_dir: str, tables=("cities", "listing_snapshots", "crawl_pages",
                                                    "summary_history", "geocode_responses")) -> list[tuple]:
-    """Run reference SQL with DuckDB over the Parquet tables of data_dir."""
+    """Run check SQL with DuckDB over the Parquet tables of data_dir."""
     import duckdb
 
     con = duckdb.connect()

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the stored tables, compared as bags of rows."""
+"""Jobs against their DuckDB check SQL over the stored tables, compared as bags of rows."""
 
 import decimal
 import math
@@ -20,7 +20,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_check_sql(spark, data_root, name):
     folder = f"{data_root.rstrip('/')}/sf0.01"
     got = Counter(tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect())
     want = Counter(tuple(_norm(x) for x in r) for r in oracle.duckdb_result(oracle.all_sql()[name], folder))
