@@ -182,7 +182,10 @@ def crawl_coverage(spark, data_dir):
 
 
 def parse_coverage(spark, data_dir):
-    return Cv.parse_coverage(_pages(spark, data_dir))
+    """Listed against parsed listings per city and day; the detail pages are judged once and staged."""
+    checkpoint_root(spark)
+    pages = _pages(spark, data_dir)
+    return Cv.parse_coverage(pages, stage(L.judged_details(pages), "judged"))
 
 
 def fetch_health(spark, data_dir):
