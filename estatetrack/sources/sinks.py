@@ -29,7 +29,9 @@ def replace_partitions(df: DataFrame, path: str, scope: DataFrame | None = None,
     calendar and the city list, never by the number of rows.
     """
     spark = df.sparkSession
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance on the partition columns: each city-day is written by few tasks
+    # (few files) while adaptive execution splits a city-day too large for one.
+    (df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partitions).parquet(path))
     if scope is None:
         return
