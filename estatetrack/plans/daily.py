@@ -27,6 +27,7 @@ from estatetrack.operators.summary import summarize
 from estatetrack.functions import urls
 from estatetrack.session import checkpoint_root, stage
 from estatetrack.sources import sinks
+from estatetrack.sources.pages import label
 
 CHANGE_SETS = {"added": "added_listings", "removed": "removed_listings", "drop": "price_drops", "rise": "price_rises"}
 
@@ -80,8 +81,12 @@ def daily_run(spark: SparkSession, pages: DataFrame, stored_snapshots: DataFrame
     # 1. Today's snapshot from pages; rejected pages go to quarantine.
     # Pages are judged and extracted once; the snapshot and the quarantine both read the result.
     judged = stage(judged_details(today_pages), "judged")
+    # Index, list and market pages feed several steps: staged once, so the day's
+    # detail-page HTML is scanned a single time.
+    other_pages = stage(label(today_pages).filter(F.col("page_kind") != "detail").select(*S.CRAWL_PAGES.fieldNames()),
+                        "other_pages")
     sinks.replace_partitions(rejected_pages(judged), paths["rejected_pages"], run_cities)
-    today = write_snapshot(snapshot_from_pages(today_pages, judged), paths["snapshots"], run_cities) \
+    today = write_snapshot(snapshot_from_pages(other_pages, judged), paths["snapshots"], run_cities) \
         .filter(F.col("snapshot_date") == F.lit(day))
 
     # 2. Diff with yesterday's stored snapshot.
@@ -100,8 +105,8 @@ def daily_run(spark: SparkSession, pages: DataFrame, stored_snapshots: DataFrame
     write_change_sets(changes, paths, run_cities)
 
     # 3. Summary, district prices, history, digest.
-    deals = St.city_deals(today_pages)
-    counters = X.extract_market_counters(today_pages)
+    deals = St.city_deals(other_pages)
+    counters = X.extract_market_counters(other_pages)
     summary = summarize(today_days.select(*DAY, "has_prev"), today.select(*DAY, "total_price", "gross_area"),
                         changes, deals, counters)
     sinks.replace_partitions(summary, paths["daily_summary"], run_cities)
