@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on; applied by build_session and by tests.
 DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
