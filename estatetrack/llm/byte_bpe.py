@@ -25,6 +25,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatetrack.llm import common
 
@@ -42,19 +43,26 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 @functools.lru_cache(maxsize=2)
-def _token_bytes(ranks: bytes) -> dict[int, bytes]:
-    return {int(b): base64.b64decode(a) for a, b in map(bytes.split, ranks.splitlines())}
+def _token_bytes(ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes one after another, and where each id's begin and how many they are."""
+    table = {int(b): base64.b64decode(a) for a, b in map(bytes.split, ranks.splitlines())}
+    tokens = [table.get(i, b"") for i in range(max(table) + 1)]
+    lengths = np.array([len(t) for t in tokens], np.int64)
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
 def _encode_column(df: DataFrame, text: str, ranks) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
+    """df with the ids of its text column in place of that column."""
+    rest = df.drop(text)
+    names = rest.columns
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoding = _encoding(ranks.value)
-        found = [encoding.encode_to_numpy(t) for t in texts.to_pylist()]
-        flat = np.concatenate(found) if found else np.zeros(0, np.uint32)
-        return common.list_array(flat.astype(np.int32), [len(x) for x in found], pa.int32())
+        found = [encoding.encode_to_numpy(t) for t in batch.column(text).to_pylist()]
+        ids = common.list_array(np.concatenate(found).astype(np.int32), [len(x) for x in found], pa.int32())
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), ids], [*names, "ids"])
 
-    return df.withColumn("ids", ids(text)).drop(text)
+    return common.map_batches(df, work, T.StructType([*rest.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def _chunks(df: DataFrame, key: str, text: str, chunk: int, overlap: int) -> DataFrame:
@@ -124,13 +132,23 @@ def decode(encoded: DataFrame, ids: str = "ids", into: str = "decoded", ranks_fi
            tokenizer_dir: str | None = None) -> DataFrame:
     """Add the bytes that ids stand for, joined; null ids decode to null."""
     ranks = encoded.sparkSession.sparkContext.broadcast(common.tokenizer_file(ranks_file, tokenizer_dir))
-
-    @F.arrow_udf("binary")
-    def raw(rows: pa.Array) -> pa.Array:
-        of = _token_bytes(ranks.value).__getitem__
-        return pa.array([None if x is None else b"".join(map(of, x)) for x in rows.to_pylist()], pa.binary())
-
-    return encoded.withColumn(into, raw(ids))
+    names = encoded.columns
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, begin, length = _token_bytes(ranks.value)
+        out = []
+        for row in batch.column(ids):
+            if row.values is None:
+                out.append(None)
+                continue
+            tokens = row.values.to_numpy()
+            n = length[tokens]
+            ends = np.cumsum(n)
+            total = int(ends[-1]) if len(ends) else 0
+            out.append(data[np.repeat(begin[tokens] - (ends - n), n) + np.arange(total)].tobytes())
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*names, into])
+
+    return common.map_batches(encoded, work, T.StructType([*encoded.schema.fields, T.StructField(into, T.BinaryType())]))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes of text that one vectorised step hashes at once.
 BLOCK_BYTES = 1 << 20
@@ -34,13 +35,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply work to every Arrow batch of df; batches of no rows are skipped."""
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | T.StructType,
+                rows: int = 256) -> DataFrame:
+    """Apply work to df's Arrow batches, a few hundred rows at a time to keep memory small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := work(batch)) is not None:
-                yield out
+            for i in range(0, batch.num_rows, rows):
+                if (out := work(batch.slice(i, rows))) is not None:
+                    yield out
 
     return df.mapInArrow(run, schema)
 
