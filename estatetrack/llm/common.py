@@ -83,6 +83,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 _BASE = 0x9E3779B97F4A7C15
 _POW = _powers(_BASE, 2 * BLOCK_BYTES)
 _INV = _powers(pow(_BASE, -1, 1 << 64), 2 * BLOCK_BYTES)
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n factors of the rolling hash, and their inverses."""
+    return (_POW, _INV) if n <= len(_POW) else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 # A number for each byte: 0 for white space, one for both cases of A to Z.
@@ -111,7 +118,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
         j = max(i + 1, int(np.searchsorted(start, start[i] + BLOCK_BYTES)))
         end = int(start[j]) if j < len(start) else len(data)
         span = end - int(start[i])
-        power, inverse = (_POW, _INV) if span <= len(_POW) else (_powers(_BASE, span), _powers(pow(_BASE, -1, 1 << 64), span))
+        power, inverse = powers(span)
         sums = np.add.reduceat(_VALUE[data[start[i] : end]] * power[:span], start[i:j] - start[i])
         out[i:j] = sums * inverse[start[i:j] - start[i]]
         i = j
