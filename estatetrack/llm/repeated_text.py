@@ -88,7 +88,7 @@ def suffix_array(data: np.ndarray, end: np.ndarray) -> np.ndarray:
     left = end - np.arange(len(data))
     for i in range(8):
         word = (word << np.uint64(8)) | np.where(i < left, padded[i : i + len(data)], np.uint64(0))
-    order = np.argsort(word, kind="stable")
+    order = np.argsort(word)
     rank = np.empty(len(data), np.int64)
     new = np.append(True, word[order][1:] != word[order][:-1])
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
@@ -101,7 +101,7 @@ def suffix_array(data: np.ndarray, end: np.ndarray) -> np.ndarray:
             return order
         suffix = order[open_]
         ahead = np.where(suffix + length < end[suffix], rank[np.minimum(suffix + length, len(data) - 1)], -end[suffix])
-        by = np.lexsort((ahead, group[open_]))
+        by = np.argsort((group[open_] << 32) + ahead + len(data))  # one number sorts faster than two
         suffix, ahead, group = suffix[by], ahead[by], group[open_][by]
         order[open_] = suffix
         new = np.append(True, (ahead[1:] != ahead[:-1]) | (group[1:] != group[:-1]))
