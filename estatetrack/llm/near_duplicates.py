@@ -88,7 +88,7 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
             ["id", "n", "same1", "same2", "bands"])
 
     return common.map_batches(common.keyed_texts(docs, key, text), work,
-                              "id bigint, n bigint, same1 bigint, same2 bigint, bands array<bigint>", rows=512)
+                              "id bigint, n bigint, same1 bigint, same2 bigint, bands array<bigint>", rows=128)
 
 
 def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:

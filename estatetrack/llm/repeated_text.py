@@ -36,7 +36,7 @@ from estatetrack.llm import common
 from estatetrack.session import stage
 
 LENGTH, GRAM = 100, 32
-SHARD_BYTES = 4_000_000  # text under one suffix array
+SHARD_BYTES = 500_000  # text under one suffix array
 PART_BYTES = 25_000_000  # text whose anchors go to one part
 _VALUE = common.mix(np.arange(1001, 1257, dtype=np.uint64))
 _RUNS = "id bigint, first bigint, last bigint"
@@ -183,9 +183,12 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         for batch in batches:
             for i in range(0, batch.num_rows, 512):
                 ids = batch.column(0).slice(i, 512).to_numpy()
-                data, at = common.text_bytes(batch.column(1).slice(i, 512))
-                anchor, content, owner, first, last = segments(data, at)
-                columns = [ids[owner], first - at[owner], last - at[owner], anchor, content]
+                found = []
+                for j in range(0, len(ids), 32):  # arrays of few texts stay in the processor's cache
+                    data, at = common.text_bytes(batch.column(1).slice(i + j, min(32, len(ids) - j)))
+                    anchor, content, owner, first, last = segments(data, at)
+                    found.append([ids[j + owner], first - at[owner], last - at[owner], anchor, content])
+                columns = [np.concatenate(c) for c in zip(*found)]
                 order = np.lexsort((columns[1], columns[0], content, anchor))
                 columns = [c[order] for c in columns]
                 old = np.append(False, (columns[3][1:] == columns[3][:-1]) & (columns[4][1:] == columns[4][:-1]))[: len(order)]
