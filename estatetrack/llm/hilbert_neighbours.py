@@ -11,6 +11,7 @@ clusters need a large one: with the defaults a query sees most of a table of eve
 spread vectors, and recall stays above 0.9.
 
 Null vectors and such with null, non-finite or only zero components take no part.
+A small table has fewer ranges, a very small one only one.
 Fewer than k candidates give fewer rows; an empty table gives none.
 """
 
@@ -83,6 +84,7 @@ def nearest(queries: DataFrame, table: DataFrame, k: int = 10, curves: int = 8,
         return common.map_batches(clean, work, "id bigint, vector array<double>, keys array<bigint>", rows=4096)
 
     placed, asked = stage(keyed(table), "curve-keys"), keyed(queries)
+    ranges = max(1, min(ranges, placed.count() // (10 * k)))  # a range must hold enough to choose from
     cuts = vectors.cut_points(placed, [f"keys[{c}]" for c in range(curves)], ranges)
 
     def spread(df: DataFrame, around: int) -> DataFrame:

@@ -113,7 +113,7 @@ def learn_insults(texts: list[str], toxic: list[int], least: int = 8, precision:
                     behind[form].add(before)
                     mine.add(form)
             inside.update(mine)
-    known = {w for w, before in behind.items() if len(before) >= least and len(before) >= 0.5 * inside[w]}
+    known = {w for w, before in behind.items() if len(before) >= max(least, min(60, 0.5 * inside[w]))}
     clean = Counter()
     for row, bad in zip(rows, toxic):
         if not bad:
