@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from estatetrack.functions.text import strip
 
-_BIG = 1 << 30
-
 
 def clean(html: Column) -> Column:
     """Drop comments, scripts and style sheets, which hold no page text.
@@ -79,20 +77,15 @@ def inner_from(rest: Column, tag: str) -> Column:
 
     One anchored pattern matches balanced same-name tags up to a fixed depth
     over the element alone; only deeper nesting takes the depth count below.
+    Both read a tag such as <div/> as an element without content.
     """
     pattern = r"(?s)^(%s)</%s\s*+>" % (_balanced_content(tag, BALANCED_DEPTH), tag)
-
-    def cut(r):
-        balanced = F.when(F.length(r) <= BALANCED_MAX_CHARS, _first_group(r, pattern))
-        return F.coalesce(balanced, _nested_inner(r, tag))
-
-    return let(rest, cut)
+    return let(rest, lambda r: F.coalesce(_first_group(r, pattern), _nested_inner(r, tag)))
 
 
 # Nesting depth of same-name tags the single-pass pattern handles; deeper
-# elements, and remainders longer than the guard, take the depth count.
+# elements take the depth count.
 BALANCED_DEPTH = 6
-BALANCED_MAX_CHARS = 200_000
 
 
 def _balanced_content(tag: str, depth: int) -> str:
@@ -103,7 +96,7 @@ def _balanced_content(tag: str, depth: int) -> str:
     other = r"[^<]++|<(?!/?%s[\s>/])" % tag
     content = "(?:%s)*+" % other
     for _ in range(depth):
-        content = r"(?:%s|<%s\b[^>]*+/>|<%s\b[^>]*+>%s</%s\s*+>)*+" % (other, tag, tag, content, tag)
+        content = r"(?:%s|<%s\b(?:[^>/]|/(?!>))*+/>|<%s\b[^>]*+>%s</%s\s*+>)*+" % (other, tag, tag, content, tag)
     return content
 
 
@@ -111,9 +104,8 @@ def _nested_inner(rest: Column, tag: str) -> Column:
     """Element content at the start of rest, counting nested tags of the same name.
 
     rest is split before every opening or closing tag of the same name; a
-    running depth finds the closing tag that ends the element, and the pieces
-    before it are gathered on the way. Every helper here reads its input once,
-    so helpers nest inside lambdas without repeating work.
+    running depth finds the closing tag that ends the element, and the length of
+    the pieces before it says where to cut rest.
     """
     parts = F.split(rest, r"(?=</?%s(?:[\s/>]|\z))" % tag)
 
@@ -125,13 +117,13 @@ def _nested_inner(rest: Column, tag: str) -> Column:
         return F.when(acc["done"], acc).otherwise(
             F.struct(
                 depth.alias("d"),
-                F.when(ended, acc["s"]).otherwise(F.concat(acc["s"], p)).alias("s"),
+                F.when(ended, acc["n"]).otherwise(acc["n"] + F.length(p)).alias("n"),
                 ended.alias("done"),
             )
         )
 
-    init = F.struct(F.lit(0).alias("d"), F.lit("").alias("s"), F.lit(False).alias("done"))
-    return F.aggregate(parts, init, step)["s"]
+    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("n"), F.lit(False).alias("done"))
+    return F.substring(rest, F.lit(1), F.aggregate(parts, init, step)["n"])
 
 
 def inner(html: Column, tag: str, **cond) -> Column:
@@ -188,11 +180,6 @@ def stripped_text(inner_html: Column) -> Column:
     return strip(text(inner_html))
 
 
-def first_child_text(inner_html: Column, tag: str, **cond) -> Column:
-    """Stripped text of the first matching element inside inner_html."""
-    return stripped_text(inner(inner_html, tag, **cond))
-
-
 def attr(tag_html: Column, name: str) -> Column:
     """Value of an attribute of the first tag in tag_html; null when absent."""
     pattern = r"""(?s)^<[^>]*?\s%s\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""" % re.escape(name)

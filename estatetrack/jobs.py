@@ -108,11 +108,11 @@ def rejected_pages(spark, data_dir):
 
 
 def build_listings(spark, data_dir):
-    return L.build_listings(_pages(spark, data_dir))
+    return L.build_listings(_pages(spark, data_dir)).drop("fetched_at")
 
 
 def conform_types(spark, data_dir):
-    return L.conform_types(L.build_listings(_pages(spark, data_dir)))
+    return L.conform_types(L.build_listings(_pages(spark, data_dir))).drop("fetched_at")
 
 
 def snapshot_from_pages(spark, data_dir):
@@ -217,12 +217,22 @@ def daily_listing_changes(spark, data_dir):
     return C.daily_listing_changes(changes)
 
 
+def _stored_set(spark, data_dir, select):
+    """One change set, written by city and day and read back."""
+    checkpoint_root(spark)
+    found = select(_changes(spark, data_dir))
+    path = new_work_dir(spark, select.__name__)
+    compared = city_days(_snaps(spark, data_dir)).filter("has_prev").select(*DAY)
+    sinks.replace_partitions(found, path, compared)
+    return sinks.read_partitioned(spark, path, found.schema).select(*found.columns)
+
+
 def added_listings(spark, data_dir):
-    return C.added_listings(_changes(spark, data_dir))
+    return _stored_set(spark, data_dir, C.added_listings)
 
 
 def removed_listings(spark, data_dir):
-    return C.removed_listings(_changes(spark, data_dir))
+    return _stored_set(spark, data_dir, C.removed_listings)
 
 
 def retained_listings(spark, data_dir):
@@ -230,11 +240,11 @@ def retained_listings(spark, data_dir):
 
 
 def price_drops(spark, data_dir):
-    return C.price_drops(_changes(spark, data_dir))
+    return _stored_set(spark, data_dir, C.price_drops)
 
 
 def price_rises(spark, data_dir):
-    return C.price_rises(_changes(spark, data_dir))
+    return _stored_set(spark, data_dir, C.price_rises)
 
 
 def change_counts(spark, data_dir):
@@ -471,10 +481,10 @@ def reextract_backfill(spark, data_dir):
 def streaming_page_ingest(spark, data_dir):
     """Ingest the page table as a stream to the end and return the stored snapshot."""
     checkpoint_root(spark)
-    return PI.run_to_end(spark, data_dir, new_work_dir(spark, "page_ingest"), file_glob="crawl_pages.parquet")
+    return PI.run_to_end(spark, tables.stream_path(data_dir, "crawl_pages"), new_work_dir(spark, "page_ingest"))
 
 
 def streaming_change_feed(spark, data_dir):
     """Feed the stored snapshot rows as a stream to the end and return the stored change sets."""
     checkpoint_root(spark)
-    return CF.run_to_end(spark, data_dir, new_work_dir(spark, "change_feed"), file_glob="listing_snapshots.parquet")
+    return CF.run_to_end(spark, tables.stream_path(data_dir, "listing_snapshots"), new_work_dir(spark, "change_feed"))

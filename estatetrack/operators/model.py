@@ -61,16 +61,18 @@ def fit(snapshot: DataFrame):
 
 
 def score(model, snapshot: DataFrame) -> DataFrame:
-    """Estimate and flag of every snapshot row."""
+    """Estimate and flag of every snapshot row; both null for rows without a positive price and area."""
     scored = model.transform(features(snapshot))
     estimate = F.exp(F.col("prediction"))
-    return scored.select(
+    known = scored.select(
         "city", "snapshot_date", "listing_id", "district", "community",
         F.round("unit_price_actual", 2).alias("unit_price_actual"),
         F.round(estimate, 2).alias("unit_price_estimate"),
         F.round(F.col("unit_price_actual") / estimate, 4).alias("price_ratio"),
         (F.col("unit_price_actual") < estimate * FLAG_RATIO).alias("underpriced"),
     )
+    rest = snapshot.filter(~F.coalesce((F.col("total_price") > 0) & (F.col("gross_area") > 0), F.lit(False)))
+    return known.unionByName(rest.select(*known.columns[:5]), allowMissingColumns=True)
 
 
 def listing_price_model(snapshot: DataFrame) -> DataFrame:

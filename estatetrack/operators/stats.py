@@ -33,10 +33,10 @@ def city_avg_price(snapshot: DataFrame) -> DataFrame:
 
 
 def current_districts(pages: DataFrame) -> DataFrame:
-    """Each city's districts from its index page of the latest crawl day."""
-    districts = X.extract_districts(pages)
-    latest_day = districts.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
-    return districts.join(latest_day, DAY, "left_semi").select("city", "position", "district_slug", "district")
+    """Each city's districts from its latest fetched index page; none if that page lists none."""
+    rows = X.index_rows(pages)
+    latest_day = rows.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return X.districts_from(rows.join(latest_day, DAY, "left_semi")).select("city", "position", "district_slug", "district")
 
 
 def district_avg_price(snapshot: DataFrame, districts: DataFrame) -> DataFrame:

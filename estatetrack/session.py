@@ -30,9 +30,9 @@ def build_session(master: str | None = None, app: str = "estatetrack", conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Jobs write their tables and cut lineage there. Where the session names no
-    such folder, one under the SQL warehouse folder is set, so that a bare local
-    session still works.
+    Jobs write their tables and cut lineage there. Where a local session names no
+    such folder, one under the SQL warehouse folder is set; on a cluster every
+    machine would take that for a folder of its own, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_estatetrack_checkpoints"
     sc.setCheckpointDir(configured)

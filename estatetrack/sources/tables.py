@@ -19,26 +19,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream: as a pattern it may name a file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table of data_dir with its declared schema, never inferred."""
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    Page extraction is CPU-bound per byte of HTML; a small page table stored as
-    one row group would otherwise run on a single core. A large table already
-    has more splits than cores and is left as it is, so no HTML is shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read(spark, data_dir, "crawl_pages"))
+    return read(spark, data_dir, "crawl_pages")
 
 
 def listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

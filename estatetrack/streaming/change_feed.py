@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from estatetrack import schema as S
 from estatetrack.operators import changes as C
 from estatetrack.session import stage
-from estatetrack.session import stage
 from estatetrack.sources import sinks
 
 DAY = ["city", "snapshot_date"]
@@ -53,7 +52,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def start(spark: SparkSession, snapshots_path: str, out_dir: str, checkpoint: str,
-          files_per_trigger: int = 1, available_now: bool = True,
+          files_per_trigger: int = 100, available_now: bool = True,
           file_glob: str = "*.parquet") -> StreamingQuery:
     stream = spark.readStream.schema(S.LISTING_SNAPSHOTS).option("maxFilesPerTrigger", files_per_trigger) \
         .option("pathGlobFilter", file_glob).parquet(snapshots_path)

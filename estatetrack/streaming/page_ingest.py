@@ -21,7 +21,6 @@ from estatetrack.functions import urls
 from estatetrack.operators import extract as X
 from estatetrack.operators.listings import judged_details, rejected_pages, snapshot_from_pages
 from estatetrack.session import stage
-from estatetrack.session import stage
 from estatetrack.sources import sinks
 
 STATE = ("index", "lists", "details")
@@ -69,7 +68,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def start(spark: SparkSession, pages_path: str, out_dir: str, checkpoint: str,
-          files_per_trigger: int = 1, available_now: bool = True,
+          files_per_trigger: int = 100, available_now: bool = True,
           file_glob: str = "*.parquet") -> StreamingQuery:
     """Start the ingest over a folder (or file) of crawl pages with a checkpointed progress log."""
     stream = spark.readStream.schema(S.CRAWL_PAGES).option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", file_glob).parquet(pages_path)
