@@ -193,13 +193,17 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 columns = [c[order] for c in columns]
                 old = np.append(False, (columns[3][1:] == columns[3][:-1]) & (columns[4][1:] == columns[4][:-1]))[: len(order)]
                 part = np.where(old, -1, (columns[3] % np.uint64(parts)).astype(np.int64))
+                columns[1:3] = columns[1].astype(np.int32), (columns[2] - columns[1]).astype(np.uint8)
                 for p in np.unique(part).tolist():
                     yield pa.RecordBatch.from_arrays([pa.array([p]), *(pa.array([c[part == p].tobytes()]) for c in columns)], fields)
 
     noted = stage(texts.mapInArrow(entries, "part bigint, id binary, first binary, last binary, anchor binary, content binary"), "segments")
 
     def unpack(rows: list[dict]) -> list[np.ndarray]:
-        return [np.concatenate([np.frombuffer(r[f], np.uint64 if f in ("anchor", "content") else np.int64) for r in rows]) for f in fields[1:]]
+        kinds = (np.int64, np.int32, np.uint8, np.uint64, np.uint64)  # last is packed as its distance from first
+        ids, first, more, anchor, content = (np.concatenate([np.frombuffer(r[f], kind) for r in rows]) for f, kind in zip(fields[1:], kinds))
+        first = first.astype(np.int64)
+        return [ids, first, first + more, anchor, content]
 
     def runs(columns: list[np.ndarray], open_: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns[:3]), pa.array(columns[3].view(np.int64)), pa.array(open_)],
