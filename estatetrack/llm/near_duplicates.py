@@ -22,9 +22,11 @@ and are linked with nothing. Keys must be unique and of an integer type.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatetrack.llm import common
@@ -91,23 +93,37 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                               "id bigint, n bigint, same1 bigint, same2 bigint, bands array<bigint>", rows=128)
 
 
-def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose whole shingle sets are similar enough; texts has id and text."""
-    both = (pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
+def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int, cell_pairs: int = 2000) -> DataFrame:
+    """Those pairs (a, b) whose whole shingle sets are similar enough; texts has id and text.
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sides = []
-        for column in (2, 3):
-            shingles, counts = shingle_sets(batch.column(column), words)
-            sides.append(np.split(shingles, np.cumsum(counts)[:-1]))
-        keep = []
-        for left, right in zip(*sides):
-            at = np.searchsorted(left, right)
-            common_size = int((left[np.minimum(at, len(left) - 1)] == right).sum()) if len(left) else 0
-            keep.append(100 * common_size >= percent * (len(left) + len(right) - common_size) and common_size > 0)
-        return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    Pairs are dealt over a square of cells by the hashes of a and b, about cell_pairs to
+    a cell. A cell gets each of its texts once, however many pairs name it.
+    """
+    side = math.ceil(math.sqrt(pairs.count() / cell_pairs)) or 1
+
+    def cut(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(side))
+
+    placed = pairs.select((cut("a") * side + cut("b")).alias("cell"), "a", "b")
+    needed = placed.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+
+    def work(asked: pa.Table, known: pa.Table) -> pa.Table:
+        ids = known["id"].to_numpy()
+        shingles, counts = shingle_sets(known["text"].combine_chunks(), words)
+        order, ends = np.argsort(ids), np.cumsum(counts)
+        asked = asked.select(["a", "b"]).sort_by("a")
+        left, right = (order[np.searchsorted(ids, asked[c].to_numpy(), sorter=order)] for c in ("a", "b"))
+        keep = np.zeros(len(left), bool)
+        edges = np.flatnonzero(np.diff(left, prepend=-1, append=-1))
+        for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            own = shingles[ends[left[i]] - counts[left[i]] : ends[left[i]]]
+            for at in range(i, j):
+                other = shingles[ends[right[at]] - counts[right[at]] : ends[right[at]]]
+                shared = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum()) if len(own) else 0
+                keep[at] = shared > 0 and 100 * shared >= percent * (len(own) + len(other) - shared)
+        return asked.filter(pa.array(keep))
 
-    return common.map_batches(both.select("a", "b", "text_a", "text_b"), work, "a bigint, b bigint")
+    return placed.groupBy("cell").cogroup(needed.groupBy("place")).applyInArrow(work, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -130,9 +146,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     placed = banded.join(groups.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_bands = stage(placed.join(mixed.select("band"), "band", "left_semi"), "open-bands")
-    across = (open_bands.toDF("band", "a", "m", "other").join(open_bands, "band")
+    across = stage(open_bands.toDF("band", "a", "m", "other").join(open_bands, "band")
               .where((F.col("a") < F.col("id")) & (F.col("other") != F.col("component")) & similar_sizes)
-              .select("a", F.col("id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+              .select("a", F.col("id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
     more = stage(linked(across, texts, words, percent), "links")
     if more.limit(1).count():
         groups = connected_components(links.unionAll(more))
