@@ -9,7 +9,9 @@ an earlier run left there.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,17 +31,33 @@ def replace_partitions(df: DataFrame, path: str, scope: DataFrame | None = None,
     calendar and the city list, never by the number of rows.
     """
     spark = df.sparkSession
+    earlier = _files(spark, path, df.schema) if scope is not None else {}
     # Rebalance on the partition columns: each city-day is written by few tasks
     # (few files) while adaptive execution splits a city-day too large for one.
     (df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partitions).parquet(path))
     if scope is None:
         return
-    empty = scope.select(*partitions).distinct().join(df.select(*partitions).distinct(), partitions, "left_anti")
+    # The write gave new files to every pair with rows, so the file names tell which
+    # pairs have none, and df isn't computed a second time to find them.
+    written = {pair for file, pair in _files(spark, path, df.schema).items() if file not in earlier}
     data_schema = T.StructType([f for f in df.schema.fields if f.name not in partitions])
-    for row in empty.collect():
-        blank = spark.createDataFrame([], data_schema)
-        blank.write.mode("overwrite").parquet(_partition_dir(path, row["city"], row["snapshot_date"]))
+    for row in scope.select(*partitions).distinct().collect():
+        if (row["city"], row["snapshot_date"].isoformat()) not in written:
+            blank = spark.createDataFrame([], data_schema)
+            blank.write.mode("overwrite").parquet(_partition_dir(path, row["city"], row["snapshot_date"]))
+
+
+def _files(spark: SparkSession, path: str, schema: T.StructType) -> dict[str, tuple[str, str]]:
+    """The data files stored below path with their city and day; none if path doesn't exist yet."""
+    try:
+        files = read_partitioned(spark, path, schema).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    # Folder names are escaped by the writer, and once more where they stand in a file's address.
+    return {f: tuple(unquote(unquote(part)).partition("=")[2] for part in f.split("/")[-3:-1]) for f in files}
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

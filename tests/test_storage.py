@@ -27,6 +27,23 @@ def test_rerun_replaces_only_its_day_and_empty_result_clears(spark, workdir):
     assert os.path.getmtime(f"{path}/city=bj/snapshot_date={D1.isoformat()}") == stamp
 
 
+def test_replacement_computes_its_input_once_and_keeps_odd_city_names(spark, workdir):
+    path, seen = workdir + "/t", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = frame(spark, [row("a b%:c", D1, 1, 100, 50), row("sh", D1, 2, 200, 50)]).coalesce(1)
+    scope = spark.createDataFrame([("a b%:c", D1), ("sh", D1), ("sh", D2)], "city string, snapshot_date date")
+    for runs in (1, 2):
+        sinks.replace_partitions(rows.mapInArrow(counted, rows.schema), path, scope)
+        assert seen.value == 2 * runs
+        back = sinks.read_partitioned(spark, path, S.LISTING_SNAPSHOTS)
+        assert sorted((r["city"], r["listing_id"]) for r in back.collect()) == [("a b%:c", 1), ("sh", 2)]
+
+
 def test_daily_run_twice_writes_the_same_tables(spark, data_root, workdir):
     folder = f"{data_root.rstrip('/')}/sf0.001"
     pages, snaps = tables.crawl_pages(spark, folder), tables.listing_snapshots(spark, folder)
