@@ -20,9 +20,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-copies."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document, the one with the smallest id, of each group of near-copies, and one row of those stored repeatedly."""
+    if not common.unique(docs, "doc_id"):
+        docs = stage(docs.dropDuplicates(["doc_id", "text"]), "distinct-rows")
+    rows = common.numbered(docs, "doc_id")
+    copies = near_duplicates.near_duplicate_groups(rows, common.ROW).where("not kept").select(common.ROW)
+    return rows.join(copies, common.ROW, "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,10 +7,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatetrack.session import stage
+
+ROW = "_row"  # column of the rows' own numbers
+
 # Bytes of text that one vectorised step hashes at once.
 BLOCK_BYTES = 1 << 20
 
@@ -25,6 +29,22 @@ def keyed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text))
 
 
+def unique(rows: DataFrame, key: str) -> bool:
+    """Whether key is filled in every row and never repeats."""
+    return rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty()
+
+
+def in_order(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """rows sorted by keys and stored with ROW, which rises in that order; a key that repeats much is spread like others."""
+    found = rows.withColumn(ROW, F.monotonically_increasing_id()).sort(*keys, ROW)
+    return stage(found.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def numbered(rows: DataFrame, key: str) -> DataFrame:
+    """rows with a number of their own (ROW) in order of an integer key, nulls last; the key itself if that is unique."""
+    return rows.withColumn(ROW, F.col(key).cast("bigint")) if unique(rows, key) else in_order(rows, F.col(key).asc_nulls_last())
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file in folder, by default the one that TOKENIZER_DIR names.
 

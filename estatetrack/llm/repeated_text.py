@@ -18,8 +18,9 @@ strings, but only where text can repeat at all:
    binary search finds what had been seen.
 
 Strings are compared by 64-bit hashes where their text isn't at hand. Null texts
-count as empty, and documents of fewer than 100 bytes stay whole. Keys must be
-unique integers.
+count as empty, and documents of fewer than 100 bytes stay whole. Where keys are
+null or repeat, every row is still a document of its own: rows without a key come
+last, and of a row stored twice one copy keeps its text.
 """
 
 from __future__ import annotations
@@ -172,7 +173,7 @@ def repeated_windows(pieces: list[bytes], shard_bytes: int = SHARD_BYTES) -> lis
 
 
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """id, first and last: runs of window starts, in bytes, whose windows also start earlier."""
+    """id, first and last: runs of window starts, in bytes, whose windows also start earlier; keys must be unique integers."""
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(16, -(-total // PART_BYTES))
@@ -260,8 +261,9 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """docs with the bytes that stay (kept) and the removed ones' places (removed: start and end, end exclusive)."""
-    runs = repeated_runs(docs, key, text).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    both = docs.join(runs.withColumnRenamed("id", "_run_id"), F.col(key) == F.col("_run_id"), "left").drop("_run_id")
+    rows = common.numbered(docs, key)
+    runs = repeated_runs(rows, common.ROW, text).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
+    both = rows.join(runs.withColumnRenamed("id", common.ROW), common.ROW, "left").select(*docs.columns, "_runs")
     names, place = docs.columns, docs.columns.index(text)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from estatetrack.llm import (
     byte_bpe, common, language_model, near_duplicates, packing, personal_data, repeated_text, spelling_trie, toxicity, warc_fixity,
 )
@@ -109,6 +110,17 @@ def test_repeated_text_equals_a_set_of_all_windows(spark):
     assert all((a == b).all() for a, b in zip(whole, repeated_text.repeated_windows(pieces, 700)))
 
 
+def test_a_row_stored_twice_keeps_one_text(spark):
+    made_up = random.Random(6)
+    texts = [" ".join(made_up.choice("abcdefgh") * 3 for _ in range(80)) for _ in range(3)]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[1]), (2, texts[2]), (3, ""), (3, "")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    cut = sorted((r.doc_id, bytes(r.kept).decode()) for r in repeated_text.without_repeats(docs).collect())
+    assert cut == sorted([(1, texts[0]), (2, texts[1]), (2, ""), (2, texts[2]), (3, ""), (3, "")])
+    kept = corpus_pipeline.cut_repeats(spark, corpus_pipeline.drop_near_copies(spark, docs, ""), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(set(rows))
+
+
 def test_spelling_probabilities_sum_to_one():
     grams, counts = np.unique(spelling_trie.contexts(spelling_trie.SYMBOL[np.frombuffer(b"the cat sat at the theatre ", np.uint8)]), return_counts=True)
     trie = spelling_trie.Trie(np.frombuffer(spelling_trie.build(grams, counts), np.uint8))
