@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatetrack.llm import common
 from estatetrack.session import stage
 
 FAN_OUT = 32
@@ -24,18 +25,28 @@ FILE_RECORDS = FAN_OUT**2  # records of a file; its tree has two levels below it
 
 
 def archive(pages: DataFrame, key: str = "page_id", url: str = "url", body: str = "html") -> DataFrame:
-    """WARC response records of pages, in files of up to FILE_RECORDS records by key; null bodies are empty."""
+    """WARC response records of pages, stored in files of FILE_RECORDS records in order of key, nulls last; null bodies are empty.
+
+    Keys may repeat: every row is a record with a place of its own.
+    """
     content = F.encode(F.coalesce(F.col(body), F.lit("")), "utf-8")
     head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce(F.col(url), F.lit("")),
-                    F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col(key).cast("string"),
+                    F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col(key).cast("string"), F.lit("")),
                     F.lit(">\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(content).cast("string"), F.lit("\r\n\r\n"))
     record = F.concat(F.encode(head, "utf-8"), content, F.encode(F.lit("\r\n\r\n"), "utf-8"))
-    of_file = Window.partitionBy("file").orderBy(key)
-    before = of_file.rowsBetween(Window.unboundedPreceding, -1)
-    return (pages.where(F.col(key).isNotNull()).select(F.floor(F.col(key) / FILE_RECORDS).alias("file"), F.col(key), record.alias("record"))
-            .withColumn("position", F.row_number().over(of_file) - 1)
-            .withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).cast("bigint"))
-            .select("file", "position", "offset", "record"))
+    rows = common.in_order(pages.select(F.col(key).alias("key"), record.alias("record")), F.col("key").asc_nulls_last())
+    # ROW counts from 0 in each stored part, whose number stands in its upper bits.
+    part, begins, total = F.shiftright(common.ROW, 33), [], 0
+    for number, size in sorted(rows.groupBy(part).count().collect()):
+        begins.append((number, total - (number << 33)))
+        total += size
+    moved = rows.sparkSession.createDataFrame(begins, "part bigint, move bigint")
+    row = F.col(common.ROW) + F.col("move")
+    before = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.join(F.broadcast(moved), part == F.col("part")).select(
+        F.floor(row / FILE_RECORDS).alias("file"), (row % FILE_RECORDS).cast("int").alias("position"), "record")
+    return stage(placed.withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).cast("bigint"))
+                 .select("file", "position", "offset", "record"), "archive")
 
 
 def _joined(children: Column) -> Column:

@@ -162,6 +162,21 @@ def test_audit_finds_changed_lost_and_added_records(spark):
     assert warc_fixity.audit(good, good).count() == 0
 
 
+def test_archive_places_every_row_once(spark):
+    keys = [None] * 5 + [7] * 2500 + list(range(1000, 1600))
+    pages = spark.createDataFrame([(k, "u", f"<p>{i}</p>") for i, k in enumerate(keys)], "page_id long, url string, html string").repartition(5)
+    good = warc_fixity.archive(pages)
+    rows = sorted((r.file, r.position, r.offset, bytes(r.record)) for r in good.collect())
+    assert [(r[0], r[1]) for r in rows] == [divmod(i, 1024) for i in range(len(keys))]
+    assert all(b[2] == (a[2] + len(a[3]) if b[1] else 0) for a, b in zip(rows, rows[1:]))
+    assert all(b"page:>" in r[3] for r in rows[-5:])
+    # Deliberately damaged copy.
+    bad = good.where("not (file = 1 and position = 7)").withColumn("record", warc_fixity.F.expr(
+        "case when file = 0 and position in (3, 4) then X'00' else record end"))
+    found = {(r.file, r.position, r.damage) for r in warc_fixity.audit(good, bad).collect()}
+    assert found == {(1, 7, "lost"), (0, 3, "changed"), (0, 4, "changed")}
+
+
 @pytest.mark.parametrize("work", [
     lambda d: byte_bpe.encode(d), lambda d: packing.pack_documents(d), lambda d: personal_data.redact(d),
     lambda d: near_duplicates.near_duplicate_groups(d), lambda d: repeated_text.without_repeats(d),
