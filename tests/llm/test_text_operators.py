@@ -144,6 +144,19 @@ def test_language_model_counts(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_words_are_scored_by_the_words_before_them(spark):
+    made_up = random.Random(4)
+    pairs = [(a + "x", a + "y") for a in "abcdefghijklmnop"]
+    texts = [" ".join(w for _ in range(60) for w in made_up.choice(pairs)) for _ in range(60)]
+    words = texts[0].split()
+    rest = words[50:]
+    made_up.shuffle(rest)
+    mixed = " ".join(words[:50] + rest)
+    rows = {r.doc_id: r for r in language_model.score_texts(_docs(spark, [texts[0], mixed, *texts[1:]]), language_model.F.col("doc_id") > 1).collect()}
+    assert rows[0].base_score == pytest.approx(rows[1].base_score)
+    assert rows[0].score > rows[1].score + 10
+
+
 def test_clauses_decide_toxicity():
     assert toxicity.clause_events(["target", "insult"]) == {"aimed_insult"}
     assert toxicity.clause_events(["negation", "insult"]) == {"denied_insult"}
