@@ -157,6 +157,17 @@ def test_words_are_scored_by_the_words_before_them(spark):
     assert rows[0].score > rows[1].score + 10
 
 
+def test_rows_without_a_key_are_kept(spark):
+    made_up = random.Random(8)
+    texts = [" ".join(made_up.choice("abcdefgh") * 3 for _ in range(80)) for _ in range(4)]
+    rows = list(zip([None, 1, None, 2], texts))
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == set(rows)
+    assert {(r.doc_id, bytes(r.kept).decode()) for r in repeated_text.without_repeats(docs).collect()} == set(rows)
+    scored = language_model.score_texts(docs, language_model.F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in scored) == [(0, 81), (0, 81), (1, 81), (2, 81)]
+
+
 def test_clauses_decide_toxicity():
     assert toxicity.clause_events(["target", "insult"]) == {"aimed_insult"}
     assert toxicity.clause_events(["negation", "insult"]) == {"denied_insult"}
