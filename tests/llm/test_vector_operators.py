@@ -31,6 +31,17 @@ def test_searches_equal_brute_force(spark):
     assert hits >= 0.9 * 15 * 5
 
 
+def test_recall_with_the_usual_settings(spark):
+    vectors = np.random.default_rng(1).normal(size=(4000, 64))
+    table = _table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)])
+    hits = 0
+    for r in hilbert_neighbours.nearest(table.where("id % 40 = 0"), table).collect():
+        away = np.linalg.norm(vectors - vectors[r.query_id], axis=1)
+        away[r.query_id] = np.inf
+        hits += r.score <= np.sort(away)[9] + 1e-9
+    assert hits >= 0.9 * 100 * 10
+
+
 def test_few_or_no_rows(spark):
     one = _table(spark, [(0, [1.0, 2.0]), (20, [0.0, 1.0])])
     assert inner_products.largest_products(one, one).count() == 2
