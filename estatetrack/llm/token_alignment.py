@@ -38,7 +38,7 @@ from estatetrack.session import stage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 B_BITS = 20  # an id pair is A's id above this many bits of B's
 
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -129,6 +129,28 @@ def _counted(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
+def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs or what its weights add up to."""
+    if weights is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys)
+        keys, weights = keys[order], weights[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    sums = np.diff(np.append(first, len(keys))) if weights is None else np.add.reduceat(weights, first) if len(first) else weights
+    return keys[first], sums
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on in the fewest bytes each that hold them all, after one byte with that width."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
+
+
 def _linked(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each group's distinct id pairs: group, pair, and how many links it stands for.
 
@@ -185,37 +207,34 @@ def _align(keys: pa.Array, texts: pa.Array, left: Side, right: Side) -> dict[str
     piece = np.repeat(np.arange(len(names)), n_groups)[group]
     n_links = np.bincount(piece, links, len(names)).astype(np.int64)
 
-    pairs, which = np.unique(pair, return_inverse=True)
     text = np.repeat(np.arange(len(keys)), np.diff(before))
-    broken = np.bincount(text, ~sound[place], len(keys)) > 0
-    whole = ~(broken | empty)
+    whole = ~((np.bincount(text, ~sound[place], len(keys)) > 0) | empty)
     kept = whole[text]
     text, place = text[kept], place[kept]
-    used, times = np.unique(text * len(names) + place, return_counts=True)
-    used_text, used_piece = used // max(len(names), 1), used % max(len(names), 1)
-    # Texts that hold a pair: each text's distinct pairs, through its distinct pieces.
-    at_piece = np.append(np.searchsorted(piece, np.arange(len(names))), len(piece))
-    size = np.diff(at_piece)[used_piece]
-    ends = np.cumsum(size)
-    held = which[np.repeat(at_piece[used_piece] - (ends - size), size) + np.arange(size.sum())]
-    holds = np.sort(np.repeat(used_text, size) * len(pairs) + held)
-    seen = np.bincount(holds[np.diff(holds, prepend=-1) > 0] % max(len(pairs), 1), minlength=len(pairs))
-
     sums = [np.bincount(text, x[place], len(keys)).astype(np.int64) for x in (n_a, n_b, n_groups, n_links)]
     lines = _joined(written.take(pa.array(place)), np.searchsorted(text, np.arange(len(keys) + 1)), ";")
     digests = [hashlib.sha256(line.as_buffer()).hexdigest() if ok else "" for line, ok in zip(lines, whole.tolist())]
+
+    # Each text's distinct pairs, through its distinct pieces, with the number of links.
+    used, times = _tally(text * len(names) + place)
+    used_text, used_piece = np.divmod(used, max(len(names), 1))
+    at_piece = np.searchsorted(piece, np.arange(len(names) + 1))
+    size = np.diff(at_piece)[used_piece]
+    ends = np.cumsum(size)
+    link = np.repeat(at_piece[used_piece] - (ends - size), size) + np.arange(size.sum())
+    pairs, which = np.unique(pair, return_inverse=True)
+    held, n_held = _tally(np.repeat(used_text, size) * len(pairs) + which[link], np.repeat(times, size) * links[link])
+    held_text, held_pair = np.divmod(held, max(len(pairs), 1))
+    seen = np.bincount(held_pair, minlength=len(pairs))
     in_use = np.flatnonzero(seen)  # pairs only of texts without tokens are left out
-    renamed = np.cumsum(seen > 0) - 1
-    link = seen[which] > 0
     row = {"keys": keys, **dict(zip(FIGURES, map(pa.array, sums))), "digests": pa.array(digests, pa.string()),
            "pairs": pa.array(pairs[in_use]), "seen": pa.array(seen[in_use].astype(np.int64))}
-    packed = {"used": np.searchsorted(used_text, np.arange(len(keys) + 1)), "piece": used_piece, "times": times,
-              "link_piece": piece[link], "link_pair": renamed[which[link]], "links": links[link]}
+    packed = {"n_pairs": np.bincount(held_text, minlength=len(keys)), "held": (np.cumsum(seen > 0) - 1)[held_pair], "n_held": n_held}
     return {**{k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in row.items()},
-            **{k: pa.array([v.astype(np.int32).tobytes()]) for k, v in packed.items()}}
+            **{k: pa.array([_pack(v)]) for k, v in packed.items()}}
 
 
-PACKED = ["used", "piece", "times", "link_piece", "link_pair", "links"]
+PACKED = ["n_pairs", "held", "n_held"]
 
 
 def _slices(texts: DataFrame, tokenizer_dir: str | None) -> DataFrame:
@@ -263,18 +282,15 @@ def align_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", tokeni
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                used, piece, times, link_piece, link_pair, links = (np.frombuffer(row[c].as_py(), np.int32).astype(np.int64) for c in PACKED)
+                n_pairs, held, n_held = (_unpack(row[c].as_py()) for c in PACKED)
                 found = row["answers"].values
                 place, count, best = ([] if found is None else found.field(c).to_numpy(zero_copy_only=False) for c in ("place", "count", "best"))
-                text = np.repeat(np.arange(len(used) - 1), np.diff(used))
+                text = np.repeat(np.arange(len(n_pairs)), n_pairs)
                 sums = []
                 for answer in (best, count):
-                    value = np.zeros(len(place), np.int64)
+                    value, total = np.zeros(len(place), np.int64), np.zeros(len(n_pairs), np.int64)
                     value[place] = answer
-                    each = np.zeros(max(link_piece.max(initial=-1), piece.max(initial=-1)) + 1, np.int64)
-                    np.add.at(each, link_piece, links * value[link_pair])
-                    total = np.zeros(len(used) - 1, np.int64)
-                    np.add.at(total, text, times * each[piece])
+                    np.add.at(total, text, n_held * value[held])
                     sums.append(pa.array(total))
                 yield pa.RecordBatch.from_arrays(
                     [row["keys"].values, *(row[c].values for c in FIGURES), *sums, row["digests"].values],
