@@ -23,6 +23,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,8 @@ from estatetrack.session import stage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+ENCODED_AT_ONCE = 4096  # pieces; their encodings take much more memory than their ids
 B_BITS = 20  # an id pair is A's id above this many bits of B's
 
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -82,9 +84,12 @@ class Side:
 
     def tokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in order, and how many each piece has."""
-        ids = self.encode(pieces)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(itertools.chain.from_iterable(ids), np.int64, counts.sum()), counts
+        ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in range(0, len(pieces), ENCODED_AT_ONCE):
+            found = self.encode(pieces[i : i + ENCODED_AT_ONCE])
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.int64, counts[-1].sum()))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def joined(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all tokens, one after another."""
@@ -95,6 +100,7 @@ class Side:
 
 @functools.lru_cache(maxsize=2)
 def byte_side(vocabulary: bytes) -> Side:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
     tokenizer = tokenizers.Tokenizer.from_str(vocabulary.decode())
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     alphabet = _byte_alphabet()
