@@ -149,3 +149,14 @@ def list_array(values: np.ndarray, counts: np.ndarray | list[int], kind: pa.Data
     """Rows of lists from all their values in order and each row's count."""
     ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on in the fewest bytes each that hold them all, after one byte with that width."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers that pack_numbers stored."""
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)

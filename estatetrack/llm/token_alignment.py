@@ -147,16 +147,6 @@ def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndar
     return keys[first], sums
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 on in the fewest bytes each that hold them all, after one byte with that width."""
-    kind = np.min_scalar_type(int(numbers.max(initial=0)))
-    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
-
-
 def _linked(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each group's distinct id pairs: group, pair, and how many links it stands for.
 
@@ -237,7 +227,7 @@ def _align(keys: pa.Array, texts: pa.Array, left: Side, right: Side) -> dict[str
            "pairs": pa.array(pairs[in_use]), "seen": pa.array(seen[in_use].astype(np.int64))}
     packed = {"n_pairs": np.bincount(held_text, minlength=len(keys)), "held": (np.cumsum(seen > 0) - 1)[held_pair], "n_held": n_held}
     return {**{k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in row.items()},
-            **{k: pa.array([_pack(v)]) for k, v in packed.items()}}
+            **{k: pa.array([common.pack_numbers(v)]) for k, v in packed.items()}}
 
 
 PACKED = ["n_pairs", "held", "n_held"]
@@ -288,7 +278,7 @@ def align_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", tokeni
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                n_pairs, held, n_held = (_unpack(row[c].as_py()) for c in PACKED)
+                n_pairs, held, n_held = (common.unpack_numbers(row[c].as_py()) for c in PACKED)
                 found = row["answers"].values
                 place, count, best = ([] if found is None else found.field(c).to_numpy(zero_copy_only=False) for c in ("place", "count", "best"))
                 text = np.repeat(np.arange(len(n_pairs)), n_pairs)
