@@ -32,7 +32,7 @@ from estatetrack.llm import common
 from estatetrack.session import stage
 
 SLICE_BYTES = 8 << 20
-PART_GRAMS = 3_000_000  # paths that one task unites, to bound what it holds
+PART_WORDS = 3_000_000  # words whose paths one task unites, to bound what it holds
 FAN_OUT = 64
 SPREAD = np.uint64(7)  # a first word's arcs go to this many ranges and one more, as some words are everywhere
 
@@ -72,16 +72,13 @@ class Paths:
     def __init__(self, x, y, pair_count, pair, z, count):
         self.x, self.y, self.pair_count, self.pair, self.z, self.count = x, y, pair_count, pair, z, count
 
-    def __len__(self) -> int:
-        return len(self.x) + len(self.z)
-
     def ranges(self, level: int) -> np.ndarray:
         """The range of each pair, of FAN_OUT at every level."""
         spread = common.mix(self.x + (common.mix(self.y) & SPREAD))
         return (spread >> np.uint64(58 - 6 * level)) % np.uint64(FAN_OUT)
 
-    def stored(self, level: int) -> Iterator[tuple[int, int, list[bytes]]]:
-        """Each range with paths, how many they are, and its automaton: labels, weights and numbers of arcs by depth."""
+    def stored(self, level: int) -> Iterator[tuple[int, list[bytes]]]:
+        """Each range with paths and its automaton: its words, and by depth the arcs' numbers, weights and labels."""
         where = self.ranges(level)
         order = np.argsort(where, kind="stable")
         renamed = np.empty(len(order), np.int64)
@@ -93,22 +90,24 @@ class Paths:
         for i, j in zip(edges[:-1], edges[1:]):
             first = np.flatnonzero(np.append(True, x[i + 1 : j] != x[i : j - 1]))
             a, b = after[i], after[j]
-            yield int(where[order[i]]), int(j - i + b - a), [
-                x[i:j][first].tobytes(), common.pack_numbers(np.diff(np.append(first, j - i))),
-                y[i:j].tobytes(), common.pack_numbers(seen[i:j]), common.pack_numbers(follow[i:j]),
-                z[a:b].tobytes(), common.pack_numbers(count[a:b])]
+            # Labels are places in the range's own list of words: most words label many arcs.
+            words, label = np.unique(np.concatenate([x[i:j][first], y[i:j], z[a:b]]), return_inverse=True)
+            columns = np.diff(np.append(first, j - i)), seen[i:j], follow[i:j], count[a:b], *np.split(label, [len(first), len(first) + j - i])
+            yield int(where[order[i]]), [words.tobytes(), *map(common.pack_numbers, columns)]
 
 
 def united(automata: list[list[bytes]]) -> Paths:
     """The union of stored automata; weights of equal paths add up."""
     x, y, seen, pair, z, count, before = [], [], [], [], [], [], 0
-    for first, n_second, second, weight, n_third, third, last_weight in automata:
-        x.append(np.repeat(np.frombuffer(first, np.uint64), common.unpack_numbers(n_second)))
-        y.append(np.frombuffer(second, np.uint64))
-        seen.append(common.unpack_numbers(weight))
-        pair.append(before + np.repeat(np.arange(len(y[-1])), common.unpack_numbers(n_third)))
-        z.append(np.frombuffer(third, np.uint64))
-        count.append(common.unpack_numbers(last_weight))
+    for labels, *columns in automata:
+        words = np.frombuffer(labels, np.uint64)
+        n_second, weight, n_third, last_weight, first, second, third = map(common.unpack_numbers, columns)
+        x.append(np.repeat(words[first], n_second))
+        y.append(words[second])
+        seen.append(weight)
+        pair.append(before + np.repeat(np.arange(len(second)), n_third))
+        z.append(words[third])
+        count.append(last_weight)
         before += len(y[-1])
     return counted(*map(np.concatenate, (x, y, seen, pair, z, count)))
 
@@ -123,18 +122,18 @@ def counted(x: np.ndarray, y: np.ndarray, seen: np.ndarray, pair: np.ndarray, z:
     return Paths(firsts[0][of_x], seconds[0][of_y], pair_count, of_pair, thirds[0][of_z], total)
 
 
-STORED = ["first", "n_second", "second", "weight", "n_third", "third", "last_weight"]
-_AUTOMATON = "lang string, range bigint, paths bigint, " + ", ".join(f"{c} binary" for c in STORED)
+STORED = ["labels", "n_second", "weight", "n_third", "last_weight", "first", "second", "third"]
+_AUTOMATON = "lang string, range bigint, " + ", ".join(f"{c} binary" for c in STORED)
 
 
 def _rows(lang: str, paths: Paths, level: int, above: int) -> pa.RecordBatch:
-    found = [(lang, above * FAN_OUT + r, n, *columns) for r, n, columns in paths.stored(level)]
-    kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.binary()] * len(STORED)]
-    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)], ["lang", "range", "paths", *STORED])
+    found = [(lang, above * FAN_OUT + r, *columns) for r, columns in paths.stored(level)]
+    kinds = [pa.string(), pa.int64(), *[pa.binary()] * len(STORED)]
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)], ["lang", "range", *STORED])
 
 
-def _slices(texts: DataFrame) -> DataFrame:
-    """Stored automata of all slices by range, and rows without a range with the words of each slice."""
+def _by_slice(texts: DataFrame, work: Callable[[str, pa.Array, np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply work to each language of every slice: its distinct words, the words in order, and which are followed by another."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,21 +143,26 @@ def _slices(texts: DataFrame) -> DataFrame:
                 part = batch.slice(i, j - i)
                 for lang in part.column("lang").unique().to_pylist():
                     words, word, joined = _words(part.filter(pc.equal(part.column("lang"), lang)).column("text"))
-                    if not len(word):
-                        continue
-                    hashes = common.word_hashes(*common.text_bytes(words))[0]
-                    pair, triple = np.flatnonzero(joined), np.flatnonzero(joined[:-1] & joined[1:])
-                    # Sorting by places among the slice's own words is quicker than by hashes.
-                    found = counted(word[pair], word[pair + 1], np.ones(len(pair), np.int64), np.searchsorted(pair, triple), word[triple + 2], np.ones(len(triple), np.int64))
-                    found.x, found.y, found.z = hashes[found.x], hashes[found.y], hashes[found.z]
-                    columns = {"words": words, "hashes": pa.array(hashes.view(np.int64)), "counts": pa.array(np.bincount(word, minlength=len(words)))}
-                    vocabulary = [pa.LargeListArray.from_arrays(pa.array([0, len(c)], pa.int64()), c).cast(pa.list_(t)) for c, t in zip(columns.values(), (pa.string(), pa.int64(), pa.int64()))]
-                    rows = _rows(lang, found, 0, 0)
-                    none = [pa.nulls(1, f.type) for f in rows.schema][1:]
-                    yield pa.RecordBatch.from_arrays([pa.array([lang]), *none, *vocabulary], [*rows.schema.names, *columns])
-                    yield pa.RecordBatch.from_arrays([*rows.columns, *(pa.nulls(len(rows), c.type) for c in vocabulary)], [*rows.schema.names, *columns])
-
-    return stage(texts.mapInArrow(run, _AUTOMATON + ", words array<string>, hashes array<bigint>, counts array<bigint>"), "word-automata")
+                    if len(word):
+                        yield work(lang, words, word, joined)
+
+    return texts.mapInArrow(run, schema)
+
+
+def _count_words(lang: str, words: pa.Array, word: np.ndarray, joined: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([lang]).take(pa.array(np.zeros(len(words), np.int8))), words.cast(pa.string()),
+               pa.array(common.word_hashes(*common.text_bytes(words))[0].view(np.int64)), pa.array(np.bincount(word, minlength=len(words)))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "word", "hash", "f"])
+
+
+def _build(lang: str, words: pa.Array, word: np.ndarray, joined: np.ndarray) -> pa.RecordBatch:
+    """A slice's automata of all ranges."""
+    hashes = common.word_hashes(*common.text_bytes(words))[0]
+    pair, triple = np.flatnonzero(joined), np.flatnonzero(joined[:-1] & joined[1:])
+    # Sorting by places among the slice's own words is quicker than by hashes.
+    found = counted(word[pair], word[pair + 1], np.ones(len(pair), np.int64), np.searchsorted(pair, triple), word[triple + 2], np.ones(len(triple), np.int64))
+    found.x, found.y, found.z = hashes[found.x], hashes[found.y], hashes[found.z]
+    return _rows(lang, found, 0, 0)
 
 
 def _dealer(level: int) -> Callable:
@@ -171,14 +175,14 @@ def _dealer(level: int) -> Callable:
     return deal
 
 
-def _frequent(automata: DataFrame, least: int, part_grams: int) -> DataFrame:
+def _frequent(automata: DataFrame, total: int, least: int, part_words: int) -> DataFrame:
     """lang, x, y, z, a, head and tail of all phrases with at least that many occurrences; z is null in pairs.
 
     head is how often a triple's first two words occur; longest is a pair's most frequent triple that begins with it.
     """
-    total, level = automata.agg(F.coalesce(F.sum("paths"), F.lit(0))).first()[0], 1
-    while total > part_grams * FAN_OUT**level:
-        groups = -(-total // (part_grams * FAN_OUT**level))
+    level = 1
+    while total > part_words * FAN_OUT**level:
+        groups = -(-total // (part_words * FAN_OUT**level))
         automata = stage(automata.withColumn("batch", F.monotonically_increasing_id() % groups).groupBy("lang", "range", "batch").applyInArrow(_dealer(level), _AUTOMATON), "narrower-automata")
         level += 1
 
@@ -208,18 +212,18 @@ def _score(left: str, right: str) -> Column:
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10, first: int = 2000, absorbed: int = 50,
-                 part_grams: int = PART_GRAMS) -> DataFrame:
+                 part_words: int = PART_WORDS) -> DataFrame:
     """The first phrases of each language: lang, rank, phrase, a, l, r, n and score.
 
     a, l and r count the phrase and the parts of its deciding cut, n all words of the
     language. A pair is left out if a frequent triple around it has at least absorbed
     percent of its occurrences.
     """
-    slices = _slices(docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")))
-    vocabulary = slices.where("range is null").select("lang", F.explode(F.arrays_zip("words", "hashes", "counts")).alias("w"))
-    sizes = vocabulary.groupBy("lang").agg(F.sum("w.counts").alias("n"))
-    words = stage(vocabulary.groupBy("lang", F.col("w.words").alias("word"), F.col("w.hashes").alias("hash")).agg(F.sum("w.counts").alias("f")).where(F.col("f") >= least), "frequent-words")
-    phrases = _frequent(slices.where("range is not null"), least, part_grams)
+    texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    every = stage(_by_slice(texts, _count_words, "lang string, word string, hash bigint, f bigint").groupBy("lang", "word", "hash").agg(F.sum("f").alias("f")), "words")
+    sizes, words = stage(every.groupBy("lang").agg(F.sum("f").alias("n")), "language-sizes"), every.where(F.col("f") >= least)
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    phrases = _frequent(_by_slice(texts, _build, _AUTOMATON), total, least, part_words)
 
     def word(name: str) -> DataFrame:
         return words.select("lang", F.col("hash").alias(name), F.col("word").alias(f"word_{name}"), F.col("f").alias(f"f_{name}"))

@@ -38,7 +38,7 @@ def test_phrases_equal_plain_counting(spark):
     rows = [(("en", "de", None, "und")[i % 4], t) for i, t in enumerate([None, "", " .,", "new york city " * 2000, "a a a a a a a a a a a a a", *_texts(1, 300)])]
     docs = spark.createDataFrame([(l, t, "z") for l, t in rows], "lang string, text string, n string").repartition(5)
     for least, first, part in ((3, 1000, 3_000_000), (10, 7, 3_000_000), (3, 1000, 5)):  # the last deals automata to narrower ranges
-        found = collocations(docs, least=least, first=first, part_grams=part).collect()
+        found = collocations(docs, least=least, first=first, part_words=part).collect()
         assert len(found) == len(set(found)) and set(map(tuple, found)) == _plain(rows, least, first)
 
 
