@@ -89,9 +89,10 @@ def nearest(queries: DataFrame, table: DataFrame, k: int = 10, curves: int = 8,
 
     def spread(df: DataFrame, around: int) -> DataFrame:
         """One row for each curve and range that a vector belongs to or looks at."""
-        groups = [F.transform(F.sequence(F.greatest(F.lit(0), part - around), F.least(F.lit(ranges - 1), part + around)),
-                              lambda r, c=c: r + c * ranges)
-                  for c, part in enumerate(vectors.part_of(F.col("keys")[c], cuts[c]) for c in range(curves))]
+        groups = []
+        for c in range(curves):
+            part = vectors.part_of(F.col("keys")[c], cuts[c])
+            groups.append(F.sequence(F.greatest(F.lit(0), part - around) + c * ranges, F.least(F.lit(ranges - 1), part + around) + c * ranges))
         return df.select(F.explode(F.flatten(F.array(*groups))).alias("group"), "id", "vector")
 
     # Ranging by id too splits a range that one much-repeated vector fills.

@@ -266,7 +266,10 @@ def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])), ",")
 
+    def number_of(k: int):
+        return F.size(F.filter("base", lambda x: x["kind"] == k)).cast("bigint")
+
     extra = F.transform("more", lambda x: F.struct(x["start"].alias("start"), kinds[x["looks"]].alias("kind"), x["end"].alias("end")))
-    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)]
+    counts = [number_of(k).alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)]
     return found.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"),
                         written(F.concat("base", F.filter(extra, lambda x: x["kind"] >= 0))).alias("spans"))
