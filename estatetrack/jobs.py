@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from estatetrack import schema as S
 from estatetrack.functions import urls
+from estatetrack.operators import audit as A
 from estatetrack.operators import changes as C
 from estatetrack.operators import coverage as Cv
+from estatetrack.operators import departures as Dp
 from estatetrack.operators import extract as X
 from estatetrack.operators import frontier as Fr
 from estatetrack.operators import geo as G
@@ -22,9 +24,11 @@ from estatetrack.operators import listings as L
 from estatetrack.operators import model as M
 from estatetrack.operators import report as R
 from estatetrack.operators import stats as St
+from estatetrack.operators import versions as V
 from estatetrack.operators.snapshots import DAY, city_days, latest, scan_snapshot as _scan_snapshot
 from estatetrack.operators.summary import summarize
 from estatetrack.plans import backfill as B
+from estatetrack.plans import catch_up as Cu
 from estatetrack.plans import daily as D
 from estatetrack.session import checkpoint_root, new_work_dir, stage
 from estatetrack.sources import sinks, tables
@@ -37,6 +41,18 @@ def _pages(spark, d):
     return tables.crawl_pages(spark, d)
 
 
+def _read_pages(spark, d):
+    """The pages' labels and figures, read from the HTML once and stored."""
+    checkpoint_root(spark)
+    return stage(X.read_pages(_pages(spark, d)), "read-pages")
+
+
+def _judged(spark, d):
+    """The judged detail pages, read from the HTML once and stored."""
+    checkpoint_root(spark)
+    return stage(L.judged_details(_pages(spark, d)), "judged")
+
+
 def _snaps(spark, d):
     return tables.listing_snapshots(spark, d)
 
@@ -102,9 +118,7 @@ def validate_listings(spark, data_dir):
 
 def rejected_pages(spark, data_dir):
     """Quarantine: every stored detail page that failed a check, with its reason, URL and fetch time."""
-    checkpoint_root(spark)
-    judged = stage(L.judged_details(_pages(spark, data_dir)), "judged")
-    return L.rejected_pages(judged)
+    return L.rejected_pages(_judged(spark, data_dir))
 
 
 def build_listings(spark, data_dir):
@@ -130,27 +144,27 @@ def snapshot_from_pages(spark, data_dir):
 # ------------------------------------------------------------------ frontier
 
 def nonempty_slices(spark, data_dir):
-    return Fr.nonempty_slices(_pages(spark, data_dir))
+    return Fr.nonempty_slices(_read_pages(spark, data_dir))
 
 
 def band_frontier(spark, data_dir):
-    return Fr.band_frontier(_pages(spark, data_dir))
+    return Fr.band_frontier(_read_pages(spark, data_dir))
 
 
 def page_frontier(spark, data_dir):
-    return Fr.page_frontier(_pages(spark, data_dir))
+    return Fr.page_frontier(_read_pages(spark, data_dir))
 
 
 def detail_frontier(spark, data_dir):
-    return Fr.detail_frontier(_pages(spark, data_dir))
+    return Fr.detail_frontier(_read_pages(spark, data_dir))
 
 
 def dedupe_listing_ids(spark, data_dir):
-    return Fr.dedupe_listing_ids(_pages(spark, data_dir))
+    return Fr.dedupe_listing_ids(_read_pages(spark, data_dir))
 
 
 def union_batches(spark, data_dir):
-    return Fr.union_batches(_pages(spark, data_dir))
+    return Fr.union_batches(_read_pages(spark, data_dir))
 
 
 def merge_retries(spark, data_dir):
@@ -158,12 +172,12 @@ def merge_retries(spark, data_dir):
 
 
 def crawl_frontier(spark, data_dir):
-    return Fr.crawl_frontier(_pages(spark, data_dir))
+    return Fr.crawl_frontier(_read_pages(spark, data_dir))
 
 
 def retry_set(spark, data_dir):
-    return Cv.retry_set(_pages(spark, data_dir), latest(_snaps(spark, data_dir)),
-                        tables.cities(spark, data_dir), tables.geocode_responses(spark, data_dir))
+    return Cv.retry_set(_read_pages(spark, data_dir), latest(_snaps(spark, data_dir)), tables.cities(spark, data_dir),
+                        tables.geocode_responses(spark, data_dir), _judged(spark, data_dir))
 
 
 def listing_id_roundtrip(spark, data_dir):
@@ -178,14 +192,12 @@ def listing_id_roundtrip(spark, data_dir):
 
 
 def crawl_coverage(spark, data_dir):
-    return Cv.crawl_coverage(_pages(spark, data_dir))
+    return Cv.crawl_coverage(_read_pages(spark, data_dir))
 
 
 def parse_coverage(spark, data_dir):
-    """Listed against parsed listings per city and day; the detail pages are judged once and staged."""
-    checkpoint_root(spark)
-    pages = _pages(spark, data_dir)
-    return Cv.parse_coverage(pages, stage(L.judged_details(pages), "judged"))
+    """Listed against parsed listings per city and day."""
+    return Cv.parse_coverage(_read_pages(spark, data_dir), _judged(spark, data_dir))
 
 
 def fetch_health(spark, data_dir):
@@ -272,7 +284,7 @@ def district_avg_price(spark, data_dir):
 
 
 def city_deals(spark, data_dir):
-    return St.city_deals(_pages(spark, data_dir))
+    return St.city_deals(_read_pages(spark, data_dir))
 
 
 def district_price_pivot(spark, data_dir):
@@ -301,6 +313,24 @@ def snapshot_key_conflicts(spark, data_dir):
     return St.snapshot_key_conflicts(_snaps(spark, data_dir))
 
 
+def listing_versions(spark, data_dir):
+    """The daily snapshots as one row per listing and span of days without a change, stored as a table."""
+    return stage(V.listing_versions(_snaps(spark, data_dir)), "listing_versions")
+
+
+def time_on_market(spark, data_dir):
+    """Days online and price change of the homes that left the site, per city and district."""
+    return Dp.time_on_market(stage(latest(_snaps(spark, data_dir)).select("city", "snapshot_date", "listing_id", "district", "listed_on", "total_price"), "listing-days"))
+
+
+def reextraction_audit(spark, data_dir):
+    """Every listing or value of the stored snapshots that differs from what the kept pages say."""
+    pages = tables.all_pages(spark, data_dir)
+    checkpoint_root(spark)
+    judged, read = stage(L.judged_details(pages), "judged"), stage(X.read_pages(pages), "read-pages")
+    return A.reextraction_audit(read, _snaps(spark, data_dir), L.snapshot_from_pages(read, judged))
+
+
 def city_price_index(spark, data_dir):
     snaps = _snaps(spark, data_dir)
     return St.city_price_index(snaps, C.snapshot_diff(snaps))
@@ -322,7 +352,7 @@ def listing_price_model(spark, data_dir):
 
 def _daily_summary(spark, data_dir):
     snaps = _snaps(spark, data_dir)
-    pages = _pages(spark, data_dir)
+    pages = _read_pages(spark, data_dir)
     days = city_days(snaps).select(*DAY, "has_prev")
     return summarize(days, latest(snaps), C.snapshot_diff(snaps), St.city_deals(pages),
                      X.extract_market_counters(pages))
@@ -363,8 +393,7 @@ def city_trend(spark, data_dir):
 
 
 def district_trend(spark, data_dir):
-    pages = _pages(spark, data_dir)
-    current = St.current_districts(pages)
+    current = stage(St.current_districts(_pages(spark, data_dir)), "current-districts")
     fresh = St.district_avg_price(latest(_snaps(spark, data_dir)), current)
     return Hs.district_trend(Hs.history_district_prices(tables.summary_history(spark, data_dir)), fresh, current)
 
@@ -474,6 +503,23 @@ def daily_run_restart(spark, data_dir):
     return D.daily_run(spark, pages, snaps, history, out, day)
 
 
+def _catch_up(spark, data_dir, out):
+    return Cu.catch_up_runs(spark, tables.all_pages(spark, data_dir), _snaps(spark, data_dir), tables.summary_history(spark, data_dir),
+                            tables.cities(spark, data_dir), out)
+
+
+def catch_up_runs(spark, data_dir):
+    """The daily run of every crawl day in order, each comparing with what the run before it stored."""
+    return _catch_up(spark, data_dir, new_work_dir(spark, "catch_up"))
+
+
+def run_history_charts(spark, data_dir):
+    """The series of the history charts, read from what the daily runs stored."""
+    out = new_work_dir(spark, "catch_up")
+    _catch_up(spark, data_dir, out)
+    return Cu.run_history_charts(spark, tables.all_pages(spark, data_dir), tables.summary_history(spark, data_dir), tables.cities(spark, data_dir), out)
+
+
 def reextract_backfill(spark, data_dir):
     return B.reextract_backfill(spark, _pages(spark, data_dir), new_work_dir(spark, "backfill"))
 

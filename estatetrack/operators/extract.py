@@ -3,6 +3,10 @@
 Each job labels pages by URL, extracts its fields from every stored copy with
 built-in string expressions (a narrow projection), and only then picks, per
 page, the first attempt that returned HTML. The HTML never crosses a shuffle.
+
+Jobs that need several of these figures first call read_pages, which reads all of
+them in one pass over the HTML, and store its narrow rows. Every function here
+takes such rows in place of pages, except for those on detail pages.
 """
 
 from __future__ import annotations
@@ -15,26 +19,42 @@ from estatetrack.functions.text import (
     NO_DATA, after_first, digits_only, is_digits, is_number, line_value, next_line_value,
     remove_spaces, strip, to_int, to_long, until,
 )
-from estatetrack.sources.pages import first_attempt, of_kind
+from estatetrack.sources.pages import first_attempt, label, of_kind
 
 PAGE_KEY = ["city", "snapshot_date"]
 _FETCH = ["fetch_id", "attempt"]
 
 
 def _fetched(pages: DataFrame, kind: str) -> DataFrame:
-    return of_kind(pages, kind).filter(F.col("html").isNotNull())
+    return of_kind(pages, kind).filter("fetch_ok")
+
+
+def _reading(pages: DataFrame, name: str) -> F.Column:
+    """What READINGS calls name: stored already, or read from the HTML."""
+    return F.col(name) if name in pages.columns else READINGS[name][1]()
+
+
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Every stored page's labels and what its HTML says, without the HTML."""
+    def value(name: str) -> F.Column:
+        kinds, read = READINGS[name]
+        return F.when(F.col("page_kind").isin(*kinds) & F.col("fetch_ok"), read()).alias(name)
+
+    return label(pages).select("*", *[value(name) for name in READINGS]).drop("html")
 
 
 # ---------------------------------------------------------------- index page
 
-def index_rows(pages: DataFrame) -> DataFrame:
-    """Per stored index page: the kept district links as (href, inner) pairs, in document order."""
-    idx = _fetched(pages, "index")
+def _district_links() -> F.Column:
     block = H.inner_by_attr(H.clean(F.col("html")), "data-role", "ershoufang")
     links = F.transform(H.all_elements(block, "a"), lambda a: F.struct(
         H.attr(a["tag"], "href").alias("href"), a["inner"].alias("inner")))
-    return idx.select(*PAGE_KEY, *_FETCH,
-                      F.filter(links, lambda a: a["href"].startswith("/ershoufang")).alias("links"))
+    return F.filter(links, lambda a: a["href"].startswith("/ershoufang"))
+
+
+def index_rows(pages: DataFrame) -> DataFrame:
+    """Per stored index page: the kept district links as (href, inner) pairs, in document order."""
+    return _fetched(pages, "index").select(*PAGE_KEY, *_FETCH, _reading(pages, "links").alias("links"))
 
 
 def districts_from(rows: DataFrame) -> DataFrame:
@@ -57,15 +77,15 @@ def extract_districts(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- district and band pages
 
-def _advertised(html) -> F.Column:
-    h2 = H.inner(H.clean(html), "h2", cls_exact="total fl")
+def _advertised() -> F.Column:
+    h2 = H.inner(H.clean(F.col("html")), "h2", cls_exact="total fl")
     span = H.stripped_text(H.inner(h2, "span"))
     return F.coalesce(F.when(is_digits(span), span.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def _per_page(rows: DataFrame, keys: list[str], value: F.Column, name: str, default) -> DataFrame:
     """One row per key: value from the first fetched copy, default when no copy has HTML."""
-    fetched = F.col("html").isNotNull()
+    fetched = F.col("fetch_ok")
     picked = first_attempt(rows.select(*keys, *_FETCH, fetched.alias("_ok"), F.when(fetched, value).alias(name)),
                            keys, usable=F.col("_ok"), keep_unusable=True)
     out = F.when(F.col("_usable"), F.col(name))
@@ -79,19 +99,20 @@ def extract_result_counts(pages: DataFrame) -> DataFrame:
     slices = of_kind(pages, "district").unionByName(of_kind(pages, "band"))
     slices = slices.withColumn("band", F.when(F.col("page_kind") == "band", F.col("band")))
     keys = [*PAGE_KEY, "district_slug", "band"]
-    return _per_page(slices, keys, _advertised(F.col("html")), "advertised", F.lit(0).cast("bigint"))
+    return _per_page(slices, keys, _reading(pages, "advertised"), "advertised", F.lit(0).cast("bigint"))
 
 
-def extract_page_counts(pages: DataFrame) -> DataFrame:
-    """Number of list pages of each price band from the pager's JSON; null when unreadable."""
-    bands = of_kind(pages, "band")
-    keys = [*PAGE_KEY, "district_slug", "band"]
+def _total_pages() -> F.Column:
     tag = H.first_open_tag(H.clean(F.col("html")), "div", cls_exact="page-box house-lst-page-box")
     data = H.attr(tag, "page-data")
-    total = F.from_json(data, "totalPage BIGINT", {"mode": "PERMISSIVE"})["totalPage"]
     raw = F.get_json_object(data, "$.totalPage")
-    total = F.when(raw.rlike(r"^-?[0-9]+\z"), total.try_cast("int"))
-    return _per_page(bands, keys, total, "total_pages", None)
+    total = F.from_json(data, "totalPage BIGINT", {"mode": "PERMISSIVE"})["totalPage"]
+    return F.when(raw.rlike(r"^-?[0-9]+\z"), total.try_cast("int"))
+
+
+def extract_page_counts(pages: DataFrame) -> DataFrame:
+    """Number of list pages of each price band from the pager's JSON; null when unreadable."""
+    return _per_page(of_kind(pages, "band"), [*PAGE_KEY, "district_slug", "band"], _reading(pages, "total_pages"), "total_pages", None)
 
 
 # ---------------------------------------------------------------- list pages
@@ -99,9 +120,9 @@ def extract_page_counts(pages: DataFrame) -> DataFrame:
 LI_CLEAR = H.open_tag("li", cls_token="clear")
 
 
-def _list_items(html) -> F.Column:
-    """Array of (pos, href) for every li of class clear on a list page."""
-    pieces = H.split_before(H.clean(html), LI_CLEAR)
+def _list_items() -> F.Column:
+    """The href of every li of class clear on a list page, in document order."""
+    pieces = H.split_before(H.clean(F.col("html")), LI_CLEAR)
 
     def item(piece):
         li = H.inner_from(F.regexp_replace(piece, "(?s)^" + LI_CLEAR, ""), "li")
@@ -117,7 +138,7 @@ LIST_KEY = [*PAGE_KEY, "district_slug", "band", "page_no"]
 def list_rows(pages: DataFrame) -> DataFrame:
     """Per stored list page: the hrefs of its items in document order."""
     lists = _fetched(pages, "list")
-    return lists.select(*LIST_KEY, *_FETCH, _list_items(F.col("html")).alias("hrefs"))
+    return lists.select(*LIST_KEY, *_FETCH, _reading(pages, "hrefs").alias("hrefs"))
 
 
 def listing_ids_from(rows: DataFrame) -> DataFrame:
@@ -274,29 +295,32 @@ def extract_transaction_attributes(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- market pages
 
-def extract_district_deals(pages: DataFrame) -> DataFrame:
-    """Yesterday's deals from each district market page; missing or unknown counts 0."""
-    market = of_kind(pages, "district_market")
-    keys = [*PAGE_KEY, "district_slug"]
+def _deals() -> F.Column:
     item = H.inner(H.clean(F.col("html")), "div", cls_exact="item item-1-2")
     num = H.inner(item, "div", cls_token="num")
     raw = remove_spaces(H.text(H.inner(num, "span")))
-    deals = F.when(~raw.contains("暂无数据") & is_digits(raw), raw.try_cast("bigint"))
-    return _per_page(market, keys, deals, "deals", F.lit(0).cast("bigint"))
+    return F.when(~raw.contains("暂无数据") & is_digits(raw), raw.try_cast("bigint"))
+
+
+def extract_district_deals(pages: DataFrame) -> DataFrame:
+    """Yesterday's deals from each district market page; missing or unknown counts 0."""
+    return _per_page(of_kind(pages, "district_market"), [*PAGE_KEY, "district_slug"], _reading(pages, "deals"), "deals", F.lit(0).cast("bigint"))
 
 
 NUM_DIV = H.open_tag("div", cls_token="num")
 
 
-def extract_market_counters(pages: DataFrame) -> DataFrame:
-    """The site's new-listing, new-customer and viewing counters from each city market page."""
-    market = of_kind(pages, "city_market")
+def _market_numbers() -> F.Column:
     box = H.inner(H.clean(F.col("html")), "div", cls_token="box-l-b")
-    nums = F.transform(
+    return F.transform(
         H.split_before(box, NUM_DIV),
         lambda piece: H.stripped_text(H.inner_from(F.regexp_replace(piece, "(?s)^" + NUM_DIV, ""), "div")),
     )
-    got = _per_page(market, PAGE_KEY, nums, "nums", None)
+
+
+def extract_market_counters(pages: DataFrame) -> DataFrame:
+    """The site's new-listing, new-customer and viewing counters from each city market page."""
+    got = _per_page(of_kind(pages, "city_market"), PAGE_KEY, _reading(pages, "nums"), "nums", None)
     counters = [to_long(F.get(F.col("nums"), i)) for i in range(3)]
     return got.select(
         *PAGE_KEY,
@@ -304,3 +328,14 @@ def extract_market_counters(pages: DataFrame) -> DataFrame:
         counters[1].alias("site_new_customers"),
         counters[2].alias("site_viewings"),
     )
+
+
+# What read_pages keeps of each page kind's HTML.
+READINGS = {
+    "links": (["index"], _district_links),
+    "advertised": (["district", "band"], _advertised),
+    "total_pages": (["band"], _total_pages),
+    "hrefs": (["list"], _list_items),
+    "deals": (["district_market"], _deals),
+    "nums": (["city_market"], _market_numbers),
+}

@@ -39,13 +39,16 @@ def current_districts(pages: DataFrame) -> DataFrame:
     return X.districts_from(rows.join(latest_day, DAY, "left_semi")).select("city", "position", "district_slug", "district")
 
 
-def district_avg_price(snapshot: DataFrame, districts: DataFrame) -> DataFrame:
-    """Area-weighted price of every indexed district per city and day; 0 where it has no listings."""
+def district_avg_price(snapshot: DataFrame, districts: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Area-weighted price of every indexed district per city and day; 0 where it has no listings.
+
+    days: the cities and days to report, by default those with listings.
+    """
     sums = snapshot.groupBy(*DAY, strip(F.col("district")).alias("district")).agg(
         F.sum("total_price").alias("_p"), F.sum("gross_area").alias("_a"), F.count(F.lit(1)).alias("_n"))
     # A name listed twice keeps its first position.
     names = districts.groupBy("city", "district").agg(F.min("position").alias("position"))
-    days = snapshot.select(*DAY).distinct()
+    days = days if days is not None else snapshot.select(*DAY).distinct()
     grid = days.join(names, "city")
     out = grid.join(sums, [*DAY, "district"], "left")
     price = F.when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit(0).cast(S.AVG_PRICE)) \

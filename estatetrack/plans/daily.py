@@ -27,7 +27,6 @@ from estatetrack.operators.summary import summarize
 from estatetrack.functions import urls
 from estatetrack.session import checkpoint_root, stage
 from estatetrack.sources import sinks
-from estatetrack.sources.pages import label
 
 CHANGE_SETS = {"added": "added_listings", "removed": "removed_listings", "drop": "price_drops", "rise": "price_rises"}
 
@@ -70,7 +69,10 @@ def write_change_sets(changes: DataFrame, paths: dict[str, str], scope: DataFram
 
 def daily_run(spark: SparkSession, pages: DataFrame, stored_snapshots: DataFrame, history: DataFrame,
               out_dir: str, run_day: dt.date | None = None) -> DataFrame:
-    """Run one crawl day end to end and return its summary rows, one per city with pages that day."""
+    """Run one crawl day end to end and return its summary rows, one per city with pages that day.
+
+    stored_snapshots may be the snapshots that an earlier run stored.
+    """
     checkpoint_root(spark)
     paths = tables(out_dir)
     day = run_day or latest_crawl_day(pages)
@@ -78,53 +80,53 @@ def daily_run(spark: SparkSession, pages: DataFrame, stored_snapshots: DataFrame
     run_cities = today_pages.select(urls.city_of(F.col("url")).alias("city")).filter(F.col("city").isNotNull()) \
         .distinct().withColumn("snapshot_date", F.lit(day))
 
-    # 1. Today's snapshot from pages; rejected pages go to quarantine.
-    # Pages are judged and extracted once; the snapshot and the quarantine both read the result.
+    # Detail pages are judged and extracted once, all others are read once.
     judged = stage(judged_details(today_pages), "judged")
-    # Index, list and market pages feed several steps: staged once, so the day's
-    # detail-page HTML is scanned a single time.
-    other_pages = stage(label(today_pages).filter(F.col("page_kind") != "detail").select(*S.CRAWL_PAGES.fieldNames()),
-                        "other_pages")
+    other_pages = stage(X.read_pages(today_pages), "read-pages")
     sinks.replace_partitions(rejected_pages(judged), paths["rejected_pages"], run_cities)
     today = write_snapshot(snapshot_from_pages(other_pages, judged), paths["snapshots"], run_cities) \
         .filter(F.col("snapshot_date") == F.lit(day))
+    summary = store_run(spark, day, run_cities, _with_crawl_time(today), _with_crawl_time(stored_snapshots), other_pages, paths)
+    sinks.replace_partitions(St.district_avg_price(today, St.current_districts(pages)), paths["district_prices"], run_cities)
+
+    appended = Hs.summary_history_append(history, summary)
+    append_history(appended, paths["summary_history"], run_cities)
+    store_digests(spark, run_cities, paths)
+    return summary
+
+
+def _with_crawl_time(snapshot: DataFrame) -> DataFrame:
+    """Snapshots built from pages call the time of the crawl fetched_at."""
+    return snapshot.withColumnRenamed("fetched_at", "crawled_at").select(*S.SNAPSHOT_COLUMNS)
 
-    # 2. Diff with yesterday's stored snapshot.
-    yesterday = latest(stored_snapshots.filter(F.col("snapshot_date") == F.lit(day - dt.timedelta(days=1))))
+
+def store_run(spark: SparkSession, day: dt.date, run_cities: DataFrame, today: DataFrame, stored: DataFrame,
+              pages: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Compare a run's snapshot with the one stored for the day before, store change sets and summary, return the summary."""
+    yesterday = latest(stored.filter(F.col("snapshot_date") == F.lit(day - dt.timedelta(days=1))))
     prev_cities = yesterday.select("city").distinct().withColumn("_prev", F.lit(True))
-    combined = today.withColumnRenamed("fetched_at", "crawled_at").select(*S.SNAPSHOT_COLUMNS) \
-        .unionByName(yesterday.select(*S.SNAPSHOT_COLUMNS))
     today_days = run_cities.join(prev_cities, "city", "left").select(
         *DAY, F.coalesce("_prev", F.lit(False)).alias("has_prev"), F.lit(False).alias("has_next"))
     yesterday_days = prev_cities.join(run_cities.select("city", F.lit(True).alias("_today")), "city", "left").select(
         "city", F.lit(day - dt.timedelta(days=1)).alias("snapshot_date"), F.lit(False).alias("has_prev"),
         F.coalesce("_today", F.lit(False)).alias("has_next"))
-    days = today_days.unionByName(yesterday_days)
-    changes = C.with_amounts(C.diff(combined, days)).filter(F.col("snapshot_date") == F.lit(day))
-    changes = stage(changes, "changes")
+    combined = today.unionByName(yesterday.select(*S.SNAPSHOT_COLUMNS))
+    changes = C.with_amounts(C.diff(combined, today_days.unionByName(yesterday_days))).filter(F.col("snapshot_date") == F.lit(day))
+    # Unchanged listings are the bulk of a snapshot and no one reads them here.
+    changes = stage(changes.filter(F.col("change_kind").isin(*C.KINDS)), "changes")
     write_change_sets(changes, paths, run_cities)
-
-    # 3. Summary, district prices, history, digest.
-    deals = St.city_deals(other_pages)
-    counters = X.extract_market_counters(other_pages)
     summary = summarize(today_days.select(*DAY, "has_prev"), today.select(*DAY, "total_price", "gross_area"),
-                        changes, deals, counters)
+                        changes, St.city_deals(pages), X.extract_market_counters(pages))
     sinks.replace_partitions(summary, paths["daily_summary"], run_cities)
-    summary = sinks.read_partitioned(spark, paths["daily_summary"], S.SUMMARY).select(*S.SUMMARY_COLUMNS) \
-        .filter(F.col("snapshot_date") == F.lit(day))
+    return sinks.read_partitioned(spark, paths["daily_summary"], S.SUMMARY).select(*S.SUMMARY_COLUMNS) \
+        .filter(F.col("snapshot_date") == F.lit(day)).join(F.broadcast(run_cities), DAY, "left_semi")
 
-    districts = St.current_districts(pages)
-    prices = St.district_avg_price(today, districts)
-    sinks.replace_partitions(prices, paths["district_prices"], run_cities)
 
-    appended = Hs.summary_history_append(history, summary)
-    append_history(appended, paths["summary_history"], run_cities)
+def store_digests(spark: SparkSession, run_cities: DataFrame, paths: dict[str, str]) -> None:
+    """Store the digest text of a run's history rows and mark the run as completed."""
     history_now = sinks.read_partitioned(spark, paths["summary_history"], S.SUMMARY).select(*S.SUMMARY_COLUMNS)
-    digests = R.daily_digest(history_now.join(run_cities, DAY, "left_semi"))
-    sinks.replace_partitions(digests, paths["digests"], run_cities)
-    runs = run_cities.withColumn("completed", F.lit(True))
-    sinks.replace_partitions(runs, paths["runs"], run_cities)
-    return summary
+    sinks.replace_partitions(R.daily_digest(history_now.join(run_cities, DAY, "left_semi")), paths["digests"], run_cities)
+    sinks.replace_partitions(run_cities.withColumn("completed", F.lit(True)), paths["runs"], run_cities)
 
 
 def append_history(appended: DataFrame, path: str, scope: DataFrame) -> None:

@@ -9,21 +9,23 @@ from estatetrack.functions import urls
 
 
 def label(pages: DataFrame) -> DataFrame:
-    """Add city, page_kind, district_slug, band, page_no and listing_id from each URL.
+    """Add city, page_kind, district_slug, band, page_no and listing_id from each URL, and whether the fetch gave HTML.
 
-    The URL's path is cut once and the shapes are matched against it.
+    The URL's path is cut once and the shapes are matched against it. Pages that
+    have their labels already are returned as they are.
     """
+    if "page_kind" in pages.columns:
+        return pages
     staged = pages.withColumn("_path", urls.path_of(F.col("url")))
     fields = urls.page_fields(F.col("url"), F.col("_path"))
-    return staged.select(*pages.columns, *[c.alias(n) for n, c in fields.items()])
+    return staged.select(*pages.columns, *[c.alias(n) for n, c in fields.items()], F.col("html").isNotNull().alias("fetch_ok"))
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
     """One row per stored fetch with its URL-derived labels; the HTML itself is not returned."""
     return label(pages).select(
         "fetch_id", "url", "snapshot_date", "attempt", "fetched_at", "city", "page_kind",
-        "district_slug", "band", "page_no", "listing_id",
-        F.col("html").isNotNull().alias("fetch_ok"),
+        "district_slug", "band", "page_no", "listing_id", "fetch_ok",
     )
 
 

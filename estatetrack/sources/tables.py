@@ -9,6 +9,7 @@ from estatetrack import schema as S
 _SCHEMAS = {
     "cities": S.CITIES,
     "crawl_pages": S.CRAWL_PAGES,
+    "earlier_pages": S.CRAWL_PAGES,
     "listing_snapshots": S.LISTING_SNAPSHOTS,
     "summary_history": S.SUMMARY_HISTORY,
     "geocode_responses": S.GEOCODE_RESPONSES,
@@ -33,6 +34,11 @@ def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "crawl_pages")
 
 
+def all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest crawl's pages and those kept from earlier ones."""
+    return read(spark, data_dir, "earlier_pages").unionAll(crawl_pages(spark, data_dir))
+
+
 def listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "listing_snapshots")
 
