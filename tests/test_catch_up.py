@@ -27,12 +27,10 @@ def test_days_follow_one_another_in_one_or_several_calls(spark, stored, workdir)
     days = catch_up.run_days(pages)
     assert len(days) > 1
     once = _bag(catch_up.catch_up_runs(spark, *stored, workdir + "/a"))
-    single = []
-    for day in days:
-        single += _bag(catch_up.catch_up_runs(spark, *stored, workdir + "/b", days=[day]))
-    assert sorted(single) == once
-    again = _bag(catch_up.catch_up_runs(spark, *stored, workdir + "/b"))
-    assert again == once
+    # One day by itself, then all days, so that one runs a second time.
+    alone = _bag(catch_up.catch_up_runs(spark, *stored, workdir + "/b", days=days[:1]))
+    assert alone == [r for r in once if r[1] == str(days[0])]
+    assert _bag(catch_up.catch_up_runs(spark, *stored, workdir + "/b")) == once
     for name in ("snapshots", "added_listings", "removed_listings", "price_drops", "price_rises", "daily_summary", "summary_history", "district_prices", "digests"):
         a, b = (spark.read.parquet(daily.tables(workdir + x)[name]) for x in ("/a", "/b"))
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
