@@ -7,12 +7,13 @@ denies or reports an insult, or threatens someone. A text's score is the logisti
 value of the weights of the clauses it holds, so a word alone never decides.
 
 The insult transducer's words and word beginnings, and the weights of the clauses,
-come from a bounded sample of labelled texts (sample_rows). A word only enters if
-it follows many different words: so the words of a passage that was copied into
-many toxic texts don't count as insults. Without any toxic label the insult
-transducer is empty, and only threats count.
+come from a bounded sample of labelled texts (sample_rows), whose words Spark counts.
+A word only enters if it follows many different words: so the words of a passage that
+was copied into many toxic texts don't count as insults. Without any toxic label the
+insult transducer is empty, and only threats count.
 
 Null and empty texts score as texts without a matching clause. Repeated rows stay.
+A document without an id has no label to learn from, and its held_out is null.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import functools
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatetrack.llm import common
+from estatetrack.session import stage
 
 # What the fixed transducers accept, in English, German, French and Spanish.
 THREAT = "kill killing hurt destroy strangle stab shoot töten umbringen schlagen erschießen tuer frapper tuerai matar matarte golpear".split()
@@ -47,6 +49,7 @@ PRIOR_WEIGHTS = np.array([-3.0, 3.0, 5.0, 1.0, 1.0, 5.0])
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
 _PREFIXES = (4, 5, 6, 7, 8)
+MANY = 60  # different words before a form that always suffice
 
 
 @functools.lru_cache(maxsize=4)
@@ -98,30 +101,44 @@ def text_events(text: str, insults: tuple[str, ...]) -> list[int]:
     return [counts[e] for e in EVENTS]
 
 
-def learn_insults(texts: list[str], toxic: list[int], least: int = 8, precision: float = 0.95) -> tuple[str, ...]:
-    """Words and beginnings of words (with *) that mark toxic texts.
+def _forms(word: str) -> list[str]:
+    """A word as such, and its beginnings with a *."""
+    return [word, *(word[:n] + "*" for n in _PREFIXES if len(word) > n)]
 
-    least: how many different words must stand before one of them in toxic texts.
+
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each form, how many toxic and clean texts of a task hold it, and up to MANY words before it in toxic ones."""
+    inside, clean, behind = Counter(), Counter(), defaultdict(set)
+    for batch in batches:
+        for text, bad in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            words = _WORD.findall(text.lower())
+            (inside if bad else clean).update({form for word in set(words) for form in _forms(word)})
+            if bad:
+                for before, word in set(zip(["", *words], words)):
+                    for form in _forms(word):
+                        if len(behind[form]) < MANY:
+                            behind[form].add(before)
+    forms = list(inside.keys() | clean.keys())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(forms, pa.string()), pa.array([inside[f] for f in forms], pa.int64()), pa.array([clean[f] for f in forms], pa.int64()),
+         pa.array([list(behind.get(f, ())) for f in forms], pa.list_(pa.string()))], ["form", "inside", "clean", "behind"])
+
+
+def learn_insults(texts: DataFrame, least: int = 8, precision: float = 0.95) -> tuple[str, ...]:
+    """Words and beginnings of words (with *) that mark toxic texts, from text and toxic (0 or 1).
+
+    least: how many different words must stand before one of them in toxic texts; up to
+    MANY for a form that many of them hold.
     """
-    behind, inside = defaultdict(set), Counter()
-    rows = [_WORD.findall(t.lower()) for t in texts]
-    for row, bad in zip(rows, toxic):
-        if bad:
-            mine = set()
-            for before, word in zip(["", *row], row):
-                for form in (word, *(word[:n] + "*" for n in _PREFIXES if len(word) > n)):
-                    behind[form].add(before)
-                    mine.add(form)
-            inside.update(mine)
-    known = {w for w, before in behind.items() if len(before) >= max(least, min(60, 0.5 * inside[w]))}
-    clean = Counter()
-    for row, bad in zip(rows, toxic):
-        if not bad:
-            clean.update({form for word in set(row) for form in (word, *(word[:n] + "*" for n in _PREFIXES if len(word) > n)) if form in known})
-    # One clean text weighs as many toxic ones as the sample has of them for each clean one.
-    weight = sum(toxic) / max(1, len(toxic) - sum(toxic))
-    good = {w for w in known if inside[w] >= precision * (inside[w] + weight * clean[w]) and clean[w] <= 0.02 * inside[w] + 1}
-    return tuple(sorted(w for w in good if not any(w != w[:n] + "*" and w[:n] + "*" in good for n in _PREFIXES)))
+    bad, good = texts.agg(F.count(F.when(F.col("toxic") == 1, 1)), F.count(F.when(F.col("toxic") == 0, 1))).first()
+    weight = bad / max(1, good)  # of a clean text, as toxic ones may be fewer or more
+    inside, clean = F.col("inside"), F.col("clean")
+    forms = texts.select("text", "toxic").mapInArrow(_count_forms, "form string, inside bigint, clean bigint, behind array<string>").groupBy("form").agg(
+        F.sum("inside").alias("inside"), F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("behind")))).alias("behind"))
+    marks = forms.where((F.col("behind") >= F.greatest(F.lit(least), F.least(F.lit(MANY), 0.5 * inside)))
+                        & (inside >= precision * (inside + weight * clean)) & (clean <= 0.02 * inside + 1))
+    found = {r["form"] for r in marks.select("form").collect()}
+    return tuple(sorted(w for w in found if not any(w != w[:n] + "*" and w[:n] + "*" in found for n in _PREFIXES)))
 
 
 def learn_weights(events: np.ndarray, toxic: np.ndarray, spread: float = 2.0) -> np.ndarray:
@@ -143,11 +160,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> tuple[tu
     some = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic"))
     chosen = some.where("toxic = 1").limit(sample_rows // 2).unionAll(some.where("toxic = 0").limit(sample_rows // 2))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas()
-    texts, toxic = rows["text"].tolist(), rows["toxic"].astype(int).tolist()
-    insults = learn_insults(texts, toxic)
-    events = np.array([text_events(t, insults) for t in texts], float).reshape(-1, len(EVENTS))
-    return insults, learn_weights(events, np.array(toxic, float))
+    texts = stage(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled-texts")
+    insults = learn_insults(texts)
+
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        events = [[n > 0 for n in text_events(t, insults)] for t in batch.column("text").to_pylist()]
+        return pa.RecordBatch.from_arrays([pa.array(events, pa.list_(pa.bool_())), batch.column("toxic")], ["events", "toxic"])
+
+    # At most one row for each set of events and label.
+    seen = common.map_batches(texts, find, "events array<boolean>, toxic int").groupBy("events", "toxic").count().orderBy("events", "toxic").collect()
+    events = np.array([r["events"] for r in seen], float).reshape(-1, len(EVENTS))
+    return insults, learn_weights(*(np.repeat(x, [r["count"] for r in seen], axis=0) for x in (events, np.array([r["toxic"] for r in seen], float))))
 
 
 def score(docs: DataFrame, insults: tuple[str, ...], weights: np.ndarray, text: str = "text", into: str = "score") -> DataFrame:
