@@ -318,6 +318,10 @@ def listing_versions(spark, data_dir):
     return stage(V.listing_versions(_snaps(spark, data_dir)), "listing_versions")
 
 
+def listing_price_history(spark, data_dir):
+    return V.listing_price_history(latest(_snaps(spark, data_dir)))
+
+
 def time_on_market(spark, data_dir):
     """Days online and price change of the homes that left the site, per city and district."""
     return Dp.time_on_market(stage(latest(_snaps(spark, data_dir)).select("city", "snapshot_date", "listing_id", "district", "listed_on", "total_price"), "listing-days"))
@@ -398,6 +402,12 @@ def district_trend(spark, data_dir):
     return Hs.district_trend(Hs.history_district_prices(tables.summary_history(spark, data_dir)), fresh, current)
 
 
+def district_deals_trend(spark, data_dir):
+    """Yesterday's deals of every indexed district over all crawl days."""
+    checkpoint_root(spark)
+    return Hs.district_deals_trend(stage(X.read_pages(tables.all_pages(spark, data_dir)), "read-pages"))
+
+
 def latest_summary(spark, data_dir):
     return Hs.latest_per_city(_appended(spark, data_dir))
 

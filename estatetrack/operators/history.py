@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from estatetrack import schema as S
 from estatetrack.functions.text import strip, to_decimal, to_long
+from estatetrack.operators import extract as X
 from estatetrack.operators.snapshots import DAY
 
 
@@ -86,3 +87,12 @@ def history_gaps(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     days = span.filter(F.datediff("_hi", "_lo") > 1).select(
         "city", F.explode(F.sequence(F.date_add("_lo", 1), F.date_sub("_hi", 1))).alias("snapshot_date"))
     return days.join(tracked, DAY, "left_anti").select("city", F.col("snapshot_date").alias("missing_date"))
+
+
+def district_deals_trend(pages: DataFrame) -> DataFrame:
+    """Yesterday's deals of every district on each day's index page, by city, district and ascending day; 0 when unknown."""
+    key = [*DAY, "district_slug"]
+    # A slug linked twice keeps the name of its first link.
+    named = X.extract_districts(pages).groupBy(*key).agg(F.min_by("district", "position").alias("district"))
+    return named.join(X.extract_district_deals(pages), key, "left").select(
+        *key, "district", F.coalesce("deals", F.lit(0).cast("bigint")).alias("deals")).orderBy("city", "district_slug", "snapshot_date")

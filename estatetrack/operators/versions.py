@@ -35,6 +35,21 @@ def listing_versions(snapshots: DataFrame) -> DataFrame:
         *LISTING, F.col("snapshot_date").alias("valid_from"), F.coalesce(F.lead("_before").over(order), "_last").alias("valid_to"), *S.LISTING_COLUMNS)
 
 
+def listing_price_history(snapshot: DataFrame) -> DataFrame:
+    """One row per listing and day on which it first showed a price or another one than before, absences aside.
+
+    snapshot has one row per listing and day. last_shown is the listing's last day
+    before its next change.
+    """
+    order = Window.partitionBy(*LISTING).orderBy("snapshot_date")
+    linked = snapshot.select(
+        *LISTING, "snapshot_date", "total_price", F.lag("total_price").over(order).alias("old_total_price"), F.lag("snapshot_date").over(order).alias("_before"),
+        F.max("snapshot_date").over(Window.partitionBy(*LISTING)).alias("_last"))
+    changed = F.col("_before").isNull() | ~F.col("total_price").eqNullSafe(F.col("old_total_price"))
+    return linked.filter(changed).select(
+        *LISTING, "snapshot_date", "total_price", "old_total_price", F.coalesce(F.lead("_before").over(order), "_last").alias("last_shown"))
+
+
 def snapshot_on(versions: DataFrame, day: dt.date) -> DataFrame:
     """The snapshot of a captured day, rebuilt from versions."""
     at = F.lit(day)
