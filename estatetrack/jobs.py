@@ -1,8 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the stored tables.
 
 Every job reads the tables it needs with their declared schemas and returns a
-DataFrame. Jobs that store results write below a fresh folder in the shared
-checkpoint folder (spark.checkpoint.dir) and return what they stored, read back.
+DataFrame. Jobs that store results return what they stored, read back. They write
+below out_dir, where a rerun replaces the days that it computes and leaves all
+others; without out_dir they take a fresh folder in the shared checkpoint folder
+(spark.checkpoint.dir).
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from estatetrack.operators.summary import summarize
 from estatetrack.plans import backfill as B
 from estatetrack.plans import catch_up as Cu
 from estatetrack.plans import daily as D
+from estatetrack.plans import restate as Rs
 from estatetrack.session import checkpoint_root, new_work_dir, stage
 from estatetrack.sources import sinks, tables
 from estatetrack.sources.pages import scan_pages as _scan_pages
@@ -129,11 +132,11 @@ def conform_types(spark, data_dir):
     return L.conform_types(L.build_listings(_pages(spark, data_dir))).drop("fetched_at")
 
 
-def snapshot_from_pages(spark, data_dir):
+def snapshot_from_pages(spark, data_dir, out_dir=None):
     """Typed snapshot of every crawl day, stored by city and day with rejected pages quarantined."""
     checkpoint_root(spark)
     pages = _pages(spark, data_dir)
-    out = new_work_dir(spark, "snapshot_from_pages")
+    out = out_dir or new_work_dir(spark, "snapshot_from_pages")
     judged = stage(L.judged_details(pages), "judged")
     scope = pages.select(urls.city_of(F.col("url")).alias("city"), "snapshot_date") \
         .filter(F.col("city").isNotNull()).distinct()
@@ -180,12 +183,12 @@ def retry_set(spark, data_dir):
                         tables.geocode_responses(spark, data_dir), _judged(spark, data_dir))
 
 
-def listing_id_roundtrip(spark, data_dir):
+def listing_id_roundtrip(spark, data_dir, out_dir=None):
     """Stage each day's deduplicated IDs as text, one per line, and read them back as integers."""
-    out = new_work_dir(spark, "listing_ids") + "/ids"
+    out = (out_dir or new_work_dir(spark, "listing_ids")) + "/ids"
     ids = Fr.dedupe_listing_ids(_pages(spark, data_dir))
     ids.select(F.col("listing_id").cast("string").alias("value"), *DAY) \
-        .write.mode("overwrite").partitionBy(*DAY).text(out)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*DAY).text(out)
     back = spark.read.schema("value string, city string, snapshot_date date").option("basePath", out).text(out)
     return back.select(*DAY, F.col("value").try_cast("bigint").alias("listing_id")) \
         .filter(F.col("listing_id").isNotNull())
@@ -210,53 +213,53 @@ def scan_snapshot(spark, data_dir):
     return _scan_snapshot(_snaps(spark, data_dir))
 
 
-def write_snapshot(spark, data_dir):
+def write_snapshot(spark, data_dir, out_dir=None):
     """Store every city and day's snapshot partitioned by city and day and read it back."""
     checkpoint_root(spark)
     snaps = _snaps(spark, data_dir)
     snapshot = latest(snaps).select(*S.SNAPSHOT_COLUMNS)
-    return D.write_snapshot(snapshot, new_work_dir(spark, "write_snapshot") + "/snapshots", _days_in(snaps))
+    return D.write_snapshot(snapshot, (out_dir or new_work_dir(spark, "write_snapshot")) + "/snapshots", _days_in(snaps))
 
 
-def daily_listing_changes(spark, data_dir):
+def daily_listing_changes(spark, data_dir, out_dir=None):
     """Added, removed, cheaper and dearer listings of every compared city and day, also stored as four sets."""
     checkpoint_root(spark)
     snaps = _snaps(spark, data_dir)
     changes = stage(C.snapshot_diff(snaps), "changes")
-    out = new_work_dir(spark, "daily_listing_changes")
+    out = out_dir or new_work_dir(spark, "daily_listing_changes")
     compared = city_days(snaps).filter("has_prev").select(*DAY)
     D.write_change_sets(changes, D.tables(out), compared)
     return C.daily_listing_changes(changes)
 
 
-def _stored_set(spark, data_dir, select):
+def _stored_set(spark, data_dir, select, out_dir=None):
     """One change set, written by city and day and read back."""
     checkpoint_root(spark)
     found = select(_changes(spark, data_dir))
-    path = new_work_dir(spark, select.__name__)
+    path = out_dir or new_work_dir(spark, select.__name__)
     compared = city_days(_snaps(spark, data_dir)).filter("has_prev").select(*DAY)
     sinks.replace_partitions(found, path, compared)
     return sinks.read_partitioned(spark, path, found.schema).select(*found.columns)
 
 
-def added_listings(spark, data_dir):
-    return _stored_set(spark, data_dir, C.added_listings)
+def added_listings(spark, data_dir, out_dir=None):
+    return _stored_set(spark, data_dir, C.added_listings, out_dir)
 
 
-def removed_listings(spark, data_dir):
-    return _stored_set(spark, data_dir, C.removed_listings)
+def removed_listings(spark, data_dir, out_dir=None):
+    return _stored_set(spark, data_dir, C.removed_listings, out_dir)
 
 
 def retained_listings(spark, data_dir):
     return C.retained_listings(_changes(spark, data_dir))
 
 
-def price_drops(spark, data_dir):
-    return _stored_set(spark, data_dir, C.price_drops)
+def price_drops(spark, data_dir, out_dir=None):
+    return _stored_set(spark, data_dir, C.price_drops, out_dir)
 
 
-def price_rises(spark, data_dir):
-    return _stored_set(spark, data_dir, C.price_rises)
+def price_rises(spark, data_dir, out_dir=None):
+    return _stored_set(spark, data_dir, C.price_rises, out_dir)
 
 
 def change_counts(spark, data_dir):
@@ -273,12 +276,12 @@ def city_avg_price(spark, data_dir):
     return St.city_avg_price(latest(_snaps(spark, data_dir)))
 
 
-def district_avg_price(spark, data_dir):
+def district_avg_price(spark, data_dir, out_dir=None):
     """Area-weighted price of every indexed district per city and day, also stored in long form."""
     checkpoint_root(spark)
     snaps = _snaps(spark, data_dir)
     prices = St.district_avg_price(latest(snaps), St.current_districts(_pages(spark, data_dir)))
-    out = new_work_dir(spark, "district_prices") + "/district_prices"
+    out = (out_dir or new_work_dir(spark, "district_prices")) + "/district_prices"
     sinks.replace_partitions(prices, out, _days_in(snaps))
     return sinks.read_partitioned(spark, out, prices.schema).select(*prices.columns)
 
@@ -322,6 +325,14 @@ def listing_price_history(spark, data_dir):
     return V.listing_price_history(latest(_snaps(spark, data_dir)))
 
 
+def restate_history(spark, data_dir, out_dir=None):
+    """Figures published before late crawls changed their snapshots, as published and as they are now."""
+    checkpoint_root(spark)
+    snaps, history = _snaps(spark, data_dir), (out_dir or new_work_dir(spark, "restated")) + "/published_figures"
+    Rs.publish_figures(snaps, history)
+    return Rs.restate_history(snaps, history)
+
+
 def time_on_market(spark, data_dir):
     """Days online and price change of the homes that left the site, per city and district."""
     return Dp.time_on_market(stage(latest(_snaps(spark, data_dir)).select("city", "snapshot_date", "listing_id", "district", "listed_on", "total_price"), "listing-days"))
@@ -362,11 +373,11 @@ def _daily_summary(spark, data_dir):
                      X.extract_market_counters(pages))
 
 
-def daily_summary(spark, data_dir):
+def daily_summary(spark, data_dir, out_dir=None):
     """One row of market figures per city and day, stored by city and day."""
     checkpoint_root(spark)
     summary = _daily_summary(spark, data_dir)
-    out = new_work_dir(spark, "daily_summary") + "/daily_summary"
+    out = (out_dir or new_work_dir(spark, "daily_summary")) + "/daily_summary"
     sinks.replace_partitions(summary, out, _days_in(_snaps(spark, data_dir)))
     return sinks.read_partitioned(spark, out, S.SUMMARY).select(*S.SUMMARY_COLUMNS)
 
@@ -375,11 +386,11 @@ def _appended(spark, data_dir):
     return Hs.summary_history_append(tables.summary_history(spark, data_dir), _daily_summary(spark, data_dir))
 
 
-def summary_history_append(spark, data_dir):
+def summary_history_append(spark, data_dir, out_dir=None):
     """The stored history extended with the computed daily rows, stored one partition per city and day."""
     checkpoint_root(spark)
     appended = stage(_appended(spark, data_dir), "appended")
-    out = new_work_dir(spark, "summary_history") + "/summary_history"
+    out = (out_dir or new_work_dir(spark, "summary_history")) + "/summary_history"
     D.append_history(appended, out, _days_in(_snaps(spark, data_dir)))
     return sinks.read_partitioned(spark, out, S.SUMMARY).select(*S.SUMMARY_COLUMNS)
 
@@ -416,11 +427,11 @@ def daily_digest(spark, data_dir):
     return R.daily_digest(_appended(spark, data_dir))
 
 
-def latest_digest(spark, data_dir):
+def latest_digest(spark, data_dir, out_dir=None):
     """Digest of each city's newest history row, stored for the mailer."""
     checkpoint_root(spark)
     digests = R.latest_digest(_appended(spark, data_dir))
-    out = new_work_dir(spark, "digests") + "/digests"
+    out = (out_dir or new_work_dir(spark, "digests")) + "/digests"
     sinks.replace_partitions(digests, out)
     return sinks.read_partitioned(spark, out, digests.schema).select(*digests.columns)
 
@@ -435,26 +446,26 @@ def extract_coordinates(spark, data_dir):
     return G.extract_coordinates(tables.geocode_responses(spark, data_dir))
 
 
-def geocode_dimension(spark, data_dir):
+def geocode_dimension(spark, data_dir, out_dir=None):
     """Address-to-coordinates table, stored whole in place of the earlier version."""
     checkpoint_root(spark)
     dim = G.geocode_dimension(tables.geocode_responses(spark, data_dir))
-    out = new_work_dir(spark, "geocodes") + "/geocodes"
-    dim.write.mode("overwrite").parquet(out)
-    return spark.read.schema(dim.schema).parquet(out)
+    out = (out_dir or new_work_dir(spark, "geocodes")) + "/geocodes"
+    sinks.publish(dim, out)
+    return sinks.read_published(spark, out, dim.schema)
 
 
 def geocode_addresses(spark, data_dir):
     return G.geocode_addresses(latest(_snaps(spark, data_dir)), tables.cities(spark, data_dir))
 
 
-def attach_coordinates(spark, data_dir):
+def attach_coordinates(spark, data_dir, out_dir=None):
     """Every snapshot row with its address's coordinates, stored beside the plain snapshot."""
     checkpoint_root(spark)
     snaps = _snaps(spark, data_dir)
     enriched = G.attach_coordinates(latest(snaps), tables.cities(spark, data_dir),
                                     G.geocode_dimension(tables.geocode_responses(spark, data_dir)))
-    out = new_work_dir(spark, "snapshots_geo") + "/snapshots_geo"
+    out = (out_dir or new_work_dir(spark, "snapshots_geo")) + "/snapshots_geo"
     sinks.replace_partitions(enriched, out, _days_in(snaps))
     return sinks.read_partitioned(spark, out, enriched.schema).select(*enriched.columns)
 
@@ -465,12 +476,12 @@ def resolve_city(spark, data_dir):
 
 # ------------------------------------------------------------------ stored results and runs
 
-def write_results(spark, data_dir):
+def write_results(spark, data_dir, out_dir=None):
     """Store the four change sets and the summary by city and day, with CSV copies; count what was written."""
     checkpoint_root(spark)
     snaps = _snaps(spark, data_dir)
     changes = stage(C.snapshot_diff(snaps), "changes")
-    out = new_work_dir(spark, "results")
+    out = out_dir or new_work_dir(spark, "results")
     paths = D.tables(out)
     compared = stage(city_days(snaps).filter("has_prev").select(*DAY), "compared")
     D.write_change_sets(changes, paths, compared)
@@ -479,13 +490,13 @@ def write_results(spark, data_dir):
     counts = []
     for kind, name in D.CHANGE_SETS.items():
         stored = sinks.read_partitioned(spark, paths[name], D.change_set_schema(kind))
-        sinks.write_csv(stored, f"{out}/csv/{name}")
+        sinks.replace_partitions(stored, f"{out}/csv/{name}", compared, kind="csv")
         per_day = stored.groupBy(*DAY).agg(F.count(F.lit(1)).alias("n_rows"))
         counts.append(compared.join(per_day, DAY, "left").select(
             *DAY, F.lit(name.replace("_listings", "").replace("price_", "")).alias("result"),
             F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")))
     stored = sinks.read_partitioned(spark, paths["daily_summary"], S.SUMMARY)
-    sinks.write_csv(stored, f"{out}/csv/daily_summary")
+    sinks.replace_partitions(stored, f"{out}/csv/daily_summary", _days_in(snaps), kind="csv")
     counts.append(stored.groupBy(*DAY).agg(F.count(F.lit(1)).alias("n_rows")).select(
         *DAY, F.lit("summary").alias("result"), "n_rows"))
     result = counts[0]
@@ -494,21 +505,19 @@ def write_results(spark, data_dir):
     return result.select(F.col("city").cast("string"), F.col("snapshot_date").cast("date"), "result", "n_rows")
 
 
-def daily_run(spark, data_dir):
+def daily_run(spark, data_dir, out_dir=None):
     """One crawl day end to end: the latest day of the page table against the stored snapshots."""
     return D.daily_run(spark, _pages(spark, data_dir), _snaps(spark, data_dir),
-                       tables.summary_history(spark, data_dir), new_work_dir(spark, "daily_run"))
+                       tables.summary_history(spark, data_dir), out_dir or new_work_dir(spark, "daily_run"))
 
 
-def daily_run_restart(spark, data_dir):
-    """The daily run stopped after its snapshot step, then run to the end twice over the same tables."""
+def daily_run_restart(spark, data_dir, out_dir=None):
+    """The daily run done again over the tables that an earlier run of the day left, finished or not."""
     checkpoint_root(spark)
-    out = new_work_dir(spark, "daily_run_restart")
+    out = out_dir or new_work_dir(spark, "daily_run_restart")
     pages, snaps = _pages(spark, data_dir), _snaps(spark, data_dir)
     history = tables.summary_history(spark, data_dir)
     day = D.latest_crawl_day(pages)
-    partial = L.snapshot_from_pages(pages.filter(F.col("snapshot_date") == F.lit(day))).limit(1)
-    sinks.replace_partitions(partial, D.tables(out)["snapshots"])
     D.daily_run(spark, pages, snaps, history, out, day)
     return D.daily_run(spark, pages, snaps, history, out, day)
 
@@ -518,29 +527,29 @@ def _catch_up(spark, data_dir, out):
                             tables.cities(spark, data_dir), out)
 
 
-def catch_up_runs(spark, data_dir):
+def catch_up_runs(spark, data_dir, out_dir=None):
     """The daily run of every crawl day in order, each comparing with what the run before it stored."""
-    return _catch_up(spark, data_dir, new_work_dir(spark, "catch_up"))
+    return _catch_up(spark, data_dir, out_dir or new_work_dir(spark, "catch_up"))
 
 
-def run_history_charts(spark, data_dir):
+def run_history_charts(spark, data_dir, out_dir=None):
     """The series of the history charts, read from what the daily runs stored."""
-    out = new_work_dir(spark, "catch_up")
+    out = out_dir or new_work_dir(spark, "catch_up")
     _catch_up(spark, data_dir, out)
     return Cu.run_history_charts(spark, tables.all_pages(spark, data_dir), tables.summary_history(spark, data_dir), tables.cities(spark, data_dir), out)
 
 
-def reextract_backfill(spark, data_dir):
-    return B.reextract_backfill(spark, _pages(spark, data_dir), new_work_dir(spark, "backfill"))
+def reextract_backfill(spark, data_dir, out_dir=None):
+    return B.reextract_backfill(spark, _pages(spark, data_dir), out_dir or new_work_dir(spark, "backfill"))
 
 
-def streaming_page_ingest(spark, data_dir):
+def streaming_page_ingest(spark, data_dir, out_dir=None):
     """Ingest the page table as a stream to the end and return the stored snapshot."""
     checkpoint_root(spark)
-    return PI.run_to_end(spark, tables.stream_path(data_dir, "crawl_pages"), new_work_dir(spark, "page_ingest"))
+    return PI.run_to_end(spark, tables.stream_path(data_dir, "crawl_pages"), out_dir or new_work_dir(spark, "page_ingest"))
 
 
-def streaming_change_feed(spark, data_dir):
+def streaming_change_feed(spark, data_dir, out_dir=None):
     """Feed the stored snapshot rows as a stream to the end and return the stored change sets."""
     checkpoint_root(spark)
-    return CF.run_to_end(spark, tables.stream_path(data_dir, "listing_snapshots"), new_work_dir(spark, "change_feed"))
+    return CF.run_to_end(spark, tables.stream_path(data_dir, "listing_snapshots"), out_dir or new_work_dir(spark, "change_feed"))

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from estatetrack import jobs
 from estatetrack import schema as S
 from estatetrack.plans import daily as D
 from estatetrack.sources import sinks, tables
@@ -62,3 +63,32 @@ def test_daily_run_twice_writes_the_same_tables(spark, data_root, workdir):
         a = spark.read.parquet(D.tables(workdir + "/a")[name])
         b = spark.read.parquet(paths[name])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_csv_copies_follow_an_emptied_day(spark, workdir):
+    path = workdir + "/csv"
+    scope = spark.createDataFrame([("bj", D1), ("bj", D2)], "city string, snapshot_date date")
+    first = frame(spark, [row("bj", D1, 1, 100, 50), row("bj", D2, 2, 200, 50)])
+    sinks.replace_partitions(first, path, scope, kind="csv")
+    sinks.replace_partitions(first.filter("listing_id = 1"), path, scope, kind="csv")
+    assert [r["listing_id"] for r in sinks.read_partitioned(spark, path, S.LISTING_SNAPSHOTS, "csv").collect()] == [1]
+
+
+def test_readers_keep_the_finished_version_of_a_whole_table(spark, workdir):
+    path = workdir + "/whole"
+    assert sinks.read_published(spark, path, "x bigint").isEmpty()
+    sinks.publish(spark.range(3).toDF("x"), path)
+    # A stopped run wrote rows, but never finished its version.
+    spark.range(9).toDF("x").write.parquet(path + "/version-stopped")
+    assert sinks.read_published(spark, path, "x bigint").count() == 3
+    sinks.publish(spark.range(5).toDF("x"), path)
+    assert sinks.read_published(spark, path, "x bigint").count() == 5
+
+
+def test_jobs_replace_only_their_days_in_a_given_folder(spark, data_root, workdir):
+    folder = f"{data_root.rstrip('/')}/sf0.001"
+    once = jobs.write_snapshot(spark, folder, workdir).count()
+    other = frame(spark, [row("zz", D1, 1, 100, 50)])
+    sinks.replace_partitions(other, workdir + "/snapshots")
+    assert jobs.write_snapshot(spark, folder, workdir).count() == once + 1
+    assert jobs.geocode_dimension(spark, folder, workdir).count() == jobs.geocode_dimension(spark, folder, workdir).count()
