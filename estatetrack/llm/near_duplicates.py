@@ -11,13 +11,18 @@ groups. The steps:
    share of equal coordinates is close to the sets' similarity.
 2. Documents with equal sets are folded into the one with the smallest key.
 3. Sketches are cut into 30 bands of 5 coordinates. Linked documents have an equal
-   band with a probability above 0.99999. In each group of equal bands, all are
-   compared with the smallest key only: this joins most copies without all pairs.
-4. Where documents of one band are still in different components, those across
-   components are compared too, so no link between components is missed.
+   band with a probability above 0.99999. In each group of equal bands, the smallest
+   key leads, and all others are compared with it: this joins most copies without
+   all pairs. What a set lacks or adds against its leader's set is kept.
+4. Where followers of one leader are still in different components, a link between
+   two of them needs much in common in what they lack and add, since one of them is
+   not linked with the leader. Only pairs that agree early in their ordered
+   differences can have that much, so the others are never made. The differences
+   also give the exact intersection, without the texts.
 
 Each comparison counts the whole sets. Null, empty and blank texts have no shingles
-and are linked with nothing. Keys must be unique and of an integer type.
+and are linked with nothing. Rows with a repeated or null key are documents of their
+own; one row of a group is kept, one with the smallest key, nulls counting as largest.
 """
 
 from __future__ import annotations
@@ -93,8 +98,8 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                               "id bigint, n bigint, same1 bigint, same2 bigint, bands array<bigint>", rows=128)
 
 
-def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int, cell_pairs: int = 2000) -> DataFrame:
-    """Those pairs (a, b) whose whole shingle sets are similar enough; texts has id and text.
+def differences(pairs: DataFrame, texts: DataFrame, words: int, cell_pairs: int = 2000) -> DataFrame:
+    """a, b, m and n (their sets' sizes) and delta (shingles that only b has, then those that only a has) of pairs (a, b).
 
     Pairs are dealt over a square of cells by the hashes of a and b, about cell_pairs to
     a cell. A cell gets each of its texts once, however many pairs name it.
@@ -111,53 +116,93 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int, cell_pa
         ids = known["id"].to_numpy()
         shingles, counts = shingle_sets(known["text"].combine_chunks(), words)
         order, ends = np.argsort(ids), np.cumsum(counts)
-        asked = asked.select(["a", "b"]).sort_by("a")
         left, right = (order[np.searchsorted(ids, asked[c].to_numpy(), sorter=order)] for c in ("a", "b"))
-        keep = np.zeros(len(left), bool)
-        edges = np.flatnonzero(np.diff(left, prepend=-1, append=-1))
-        for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            own = shingles[ends[left[i]] - counts[left[i]] : ends[left[i]]]
-            for at in range(i, j):
-                other = shingles[ends[right[at]] - counts[right[at]] : ends[right[at]]]
-                shared = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum()) if len(own) else 0
-                keep[at] = shared > 0 and 100 * shared >= percent * (len(own) + len(other) - shared)
-        return asked.filter(pa.array(keep))
+        deltas = []
+        for i, j in zip(left.tolist(), right.tolist()):
+            lead, other = shingles[ends[i] - counts[i] : ends[i]], shingles[ends[j] - counts[j] : ends[j]]
+            deltas += [np.setdiff1d(other, lead, assume_unique=True), np.setdiff1d(lead, other, assume_unique=True)]
+        sizes = np.array([len(d) for d in deltas], np.int64).reshape(-1, 2).sum(axis=1)
+        joined = np.concatenate([np.zeros(0, np.uint64), *deltas]).view(np.int64)
+        return pa.table({"a": asked["a"], "b": asked["b"], "m": counts[left], "n": counts[right],
+                         "delta": common.list_array(joined, sizes, pa.int64())})
 
-    return placed.groupBy("cell").cogroup(needed.groupBy("place")).applyInArrow(work, "a bigint, b bigint")
+    return placed.groupBy("cell").cogroup(needed.groupBy("place")).applyInArrow(
+        work, "a bigint, b bigint, m bigint, n bigint, delta array<bigint>")
+
+
+def _alike(m: Column, n: Column, differing: Column, percent: int) -> Column:
+    """Whether sets of m and n shingles, of which so many stand in one set only, are similar enough."""
+    return differing * (100 + percent) <= (m + n) * (100 - percent)
+
+
+def links_beside_leaders(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between followers of one leader that are in different components.
+
+    For sets x and y with s shingles in common in their differences, d(x) and d(y) in
+    size, x and y differ in d(x) + d(y) - 2 s shingles. So a link needs a certain s,
+    and a pair whose first common shingle comes too late in either difference can't
+    reach it. One of the two, here y, is not linked with the leader, which sets
+    how far x's difference has to be looked through whatever y is.
+    """
+    low, high = 100 - percent, 100 + percent
+    followers = compared.join(groups.toDF("b", "component"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    mixed = followers.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("a")
+    followers = followers.join(mixed, "a", "left_semi").withColumn("d", F.size("delta").cast("bigint")) \
+        .withColumn("far", ~_alike(F.col("m"), F.col("n"), F.col("d"), percent))
+    followers = stage(followers, "mixed-followers")
+
+    def looked_through(rows: DataFrame, needed: Column) -> DataFrame:
+        first = F.slice("delta", F.lit(1), F.greatest(F.lit(0), F.least("d", F.col("d") - needed + 1)).cast("int"))
+        return rows.select("a", "b", "n", "d", "far", "component", F.posexplode(first).alias("at", "shingle"))
+
+    # The least s for x beside any y that is far from the leader, and for such a y beside any x.
+    beside_far = F.floor((high * F.col("d") + low * (F.col("m") - F.col("n"))) / (2 * high)) + 1
+    beside_any = F.greatest(F.lit(1), F.floor((high * F.col("d") - low * (F.col("m") + F.col("n"))) / (2 * high)))
+    x = looked_through(followers, beside_far).alias("x")
+    y = looked_through(followers.where("far"), beside_any).alias("y")
+    needed = high * (F.col("x.d") + F.col("y.d")) - low * (F.col("x.n") + F.col("y.n"))
+    left = F.least(F.col("x.d") - F.col("x.at"), F.col("y.d") - F.col("y.at"))
+    pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
+                   & (F.col("x.component") != F.col("y.component")) & (~F.col("x.far") | (F.col("x.b") < F.col("y.b")))
+                   & (2 * high * left >= needed))
+    pairs = pairs.groupBy(F.col("x.b").alias("b"), F.col("y.b").alias("c")).agg(F.min("x.a").alias("a"))
+    own = followers.select("a", "b", "n", "delta")
+    both = pairs.join(own, ["a", "b"]).join(own.toDF("a", "c", "k", "other"), ["a", "c"])
+    differing = F.size("delta") + F.size("other") - 2 * F.size(F.array_intersect("delta", "other"))
+    return both.where(_alike(F.col("n"), F.col("k"), differing, percent)).select(F.col("b").alias("a"), F.col("c").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """key, n_shingles, component_id (the group's smallest key) and kept (whether that is the document's own)."""
-    signed = stage(signatures(docs, key, text, words), "signatures")
+    """key, n_shingles, component_id (the group's smallest key) and kept (whether the row is the one that stays of its group)."""
+    own_keys = common.unique(docs, key)
+    rows = docs.withColumn(common.ROW, F.col(key).cast("bigint")) if own_keys else \
+        common.in_order(docs.select(key, text), F.col(key).asc_nulls_last())
+    signed = stage(signatures(rows, common.ROW, text, words), "signatures")
     filled = signed.where("n > 0")
     folded = filled.groupBy("n", "same1", "same2").agg(F.min("id").alias("first"))
     # Only the first of equal sets goes on; its bands are those of all of them.
     firsts = filled.join(folded.select(F.col("first").alias("id")), "id", "left_semi")
-    banded = stage(firsts.select("id", "n", F.explode("bands").alias("band")), "bands")
-    leaders = banded.groupBy("band").agg(F.min(F.struct("id", "n")).alias("lead"), F.count("*").alias("size")).where("size > 1")
-    similar_sizes = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    pairs = (banded.join(leaders.select("band", F.col("lead.id").alias("a"), F.col("lead.n").alias("m")), "band")
-             .where((F.col("a") != F.col("id")) & similar_sizes).select("a", F.col("id").alias("b")).distinct())
-    pairs = stage(pairs, "candidate-pairs")
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    links = stage(linked(pairs, texts, words, percent), "links")
+    banded = stage(firsts.select("id", F.explode("bands").alias("band")), "bands")
+    leaders = banded.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
+    pairs = stage(banded.join(leaders, "band").where("a != id").select("a", F.col("id").alias("b")).distinct(), "candidate-pairs")
+    texts = rows.select(F.col(common.ROW).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    compared = stage(differences(pairs, texts, words), "differences")
+    links = compared.where(_alike(F.col("m"), F.col("n"), F.size("delta"), percent)).select("a", "b")
     groups = connected_components(links)
-
-    placed = banded.join(groups.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_bands = stage(placed.join(mixed.select("band"), "band", "left_semi"), "open-bands")
-    across = stage(open_bands.toDF("band", "a", "m", "other").join(open_bands, "band")
-              .where((F.col("a") < F.col("id")) & (F.col("other") != F.col("component")) & similar_sizes)
-              .select("a", F.col("id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-    more = stage(linked(across, texts, words, percent), "links")
-    if more.limit(1).count():
+    more = stage(links_beside_leaders(compared, groups, percent), "links")
+    if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
 
     own = folded.join(groups.toDF("first", "component"), "first", "left").select(
         "n", "same1", "same2", F.coalesce("component", "first").alias("component"))
-    return signed.join(own, ["n", "same1", "same2"], "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"))
+    found = signed.join(own, ["n", "same1", "same2"], "left").select(
+        "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
+    if own_keys:
+        found = found.withColumns({key: F.col("id"), "component_id": F.col("component")})
+    else:
+        keys = rows.select(F.col(common.ROW).alias("id"), F.col(key).cast("bigint").alias(key))
+        found = found.join(keys, "id").join(keys.toDF("component", "component_id"), "component")
+    return found.select(key, "n_shingles", "component_id", (F.col("component") == F.col("id")).alias("kept"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
