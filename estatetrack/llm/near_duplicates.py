@@ -39,6 +39,7 @@ from estatetrack.llm.components import connected_components
 from estatetrack.session import stage
 
 BANDS, ROWS = 30, 5
+FILTER_BITS = 1 << 26
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -98,6 +99,18 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                               "id bigint, n bigint, same1 bigint, same2 bigint, bands array<bigint>", rows=128)
 
 
+def _named(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """Those texts whose id may be needed, so that few others are shuffled.
+
+    The needed ids set bits in a map of FILTER_BITS bits, in at most FILTER_BITS / 64
+    rows whatever the number of ids (16 MB), which makes it safe to broadcast.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))")
+    bits = needed.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return texts.select("*", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(*texts.columns)
+
+
 def differences(pairs: DataFrame, texts: DataFrame, words: int, cell_pairs: int = 2000) -> DataFrame:
     """a, b, m and n (their sets' sizes) and delta (shingles that only b has, then those that only a has) of pairs (a, b).
 
@@ -110,7 +123,8 @@ def differences(pairs: DataFrame, texts: DataFrame, words: int, cell_pairs: int
         return F.pmod(F.xxhash64(column), F.lit(side))
 
     placed = pairs.select((cut("a") * side + cut("b")).alias("cell"), "a", "b")
-    needed = placed.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+    needed = placed.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = needed.join(_named(texts, needed), "id")
 
     def work(asked: pa.Table, known: pa.Table) -> pa.Table:
         ids = known["id"].to_numpy()
@@ -141,7 +155,8 @@ def links_beside_leaders(compared: DataFrame, groups: DataFrame, percent: int) -
     For sets x and y with s shingles in common in their differences, d(x) and d(y) in
     size, x and y differ in d(x) + d(y) - 2 s shingles. So a link needs a certain s,
     and a pair whose first common shingle comes too late in either difference can't
-    reach it. One of the two, here y, is not linked with the leader, which sets
+    reach it. Differences are ordered by how many followers share a shingle, rarest
+    first, and those that no other follower has need no comparison. One of the two, here y, is not linked with the leader, which sets
     how far x's difference has to be looked through whatever y is.
     """
     low, high = 100 - percent, 100 + percent
@@ -151,17 +166,24 @@ def links_beside_leaders(compared: DataFrame, groups: DataFrame, percent: int) -
         .withColumn("far", ~_alike(F.col("m"), F.col("n"), F.col("d"), percent))
     followers = stage(followers, "mixed-followers")
 
+    shingles = followers.select("a", "b", F.explode("delta").alias("shingle"))
+    shared = shingles.groupBy("a", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    ordered = shingles.join(shared, ["a", "shingle"]).groupBy("a", "b").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common"))
+    ordered = stage(followers.drop("delta").join(ordered, ["a", "b"]), "shared-shingles")
+
     def looked_through(rows: DataFrame, needed: Column) -> DataFrame:
-        first = F.slice("delta", F.lit(1), F.greatest(F.lit(0), F.least("d", F.col("d") - needed + 1)).cast("int"))
-        return rows.select("a", "b", "n", "d", "far", "component", F.posexplode(first).alias("at", "shingle"))
+        first = F.slice("common", F.lit(1), F.greatest(F.lit(0), F.size("common") - needed + 1).cast("int"))
+        return rows.select("a", "b", "n", "d", "far", "component", F.size("common").alias("size"), F.posexplode(first).alias("at", "item")) \
+            .withColumn("left", F.col("size") - F.col("at")).withColumn("shingle", F.col("item.shingle")).drop("item", "size", "at")
 
     # The least s for x beside any y that is far from the leader, and for such a y beside any x.
     beside_far = F.floor((high * F.col("d") + low * (F.col("m") - F.col("n"))) / (2 * high)) + 1
     beside_any = F.greatest(F.lit(1), F.floor((high * F.col("d") - low * (F.col("m") + F.col("n"))) / (2 * high)))
-    x = looked_through(followers, beside_far).alias("x")
-    y = looked_through(followers.where("far"), beside_any).alias("y")
+    x = looked_through(ordered, beside_far).alias("x")
+    y = looked_through(ordered.where("far"), beside_any).alias("y")
     needed = high * (F.col("x.d") + F.col("y.d")) - low * (F.col("x.n") + F.col("y.n"))
-    left = F.least(F.col("x.d") - F.col("x.at"), F.col("y.d") - F.col("y.at"))
+    left = F.least("x.left", "y.left")
     pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
                    & (F.col("x.component") != F.col("y.component")) & (~F.col("x.far") | (F.col("x.b") < F.col("y.b")))
                    & (2 * high * left >= needed))
