@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from estatetrack import schema as S
-from estatetrack.functions import urls
 from estatetrack.operators import extract as X
 from estatetrack.operators.listings import judged_details, rejected_pages, snapshot_from_pages
 from estatetrack.session import stage
@@ -50,12 +49,12 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Store the batch's extracted rows, then rebuild the snapshot of the days it touched."""
     spark = batch.sparkSession
     paths = _paths(out_dir)
-    batch = batch.persist()
-    extracted = {"index": X.index_rows(batch), "lists": X.list_rows(batch), "details": judged_details(batch)}
+    # The batch is read twice rather than cached: a cached task's HTML is many times its part of the file.
+    read = stage(X.read_pages(batch), "read-pages")
+    extracted = {"index": X.index_rows(read), "lists": X.list_rows(read), "details": judged_details(batch)}
     for name, df in extracted.items():
         _store(df, paths[name], batch_id)
-    scope = stage(batch.select(urls.city_of(F.col("url")).alias("city"), "snapshot_date")
-                  .filter(F.col("city").isNotNull()).distinct(), "scope")
+    scope = stage(read.select("city", "snapshot_date").filter(F.col("city").isNotNull()).distinct(), "scope")
     days = scope.select("snapshot_date").distinct()
     state = {name: _load(spark, paths[name], df, days) for name, df in extracted.items()}
     judged = state["details"]
@@ -64,7 +63,6 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     sinks.replace_partitions(rejected_pages(judged).join(scope, ["city", "snapshot_date"], "left_semi"),
                              paths["rejected_pages"], scope)
     sinks.replace_partitions(snapshot, paths["snapshots"], scope)
-    batch.unpersist()
 
 
 def start(spark: SparkSession, pages_path: str, out_dir: str, checkpoint: str,

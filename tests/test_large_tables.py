@@ -35,3 +35,10 @@ def test_detail_blocks_equal_single_searches(spark):
 def test_detail_pages_are_read_once(spark, data_root):
     plan = _plan(listings.judged_details(tables.crawl_pages(spark, f"{data_root}/sf0.001")))
     assert plan.count("ArrowEvalPython") == 1 and "script" not in plan
+
+
+def test_page_stream_caches_no_html(spark, data_root, workdir, monkeypatch):
+    plans, stage = [], page_ingest.stage
+    monkeypatch.setattr(page_ingest, "stage", lambda df, name: plans.append(_plan(df)) or stage(df, name))
+    page_ingest.process_batch(tables.crawl_pages(spark, f"{data_root}/sf0.001"), 0, workdir + "/out")
+    assert plans and not any("InMemoryTableScan" in p for p in plans)
