@@ -152,7 +152,12 @@ def relisted_listings(snapshot: DataFrame, snapshots_raw: DataFrame | None = Non
 
 def snapshot_key_conflicts(snapshots: DataFrame) -> DataFrame:
     """Listing keys stored more than once for a city and day, and how their rows differ."""
-    exact = snapshots.groupBy(*S.SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # Equal rows are told by a number for their other columns, so that tasks don't hold whole rows.
+    # Hashes skip nulls, so the number also covers where these stand.
+    rest = [c for c in S.SNAPSHOT_COLUMNS if c not in (*S.KEY, "total_price", "crawled_at")]
+    content = F.xxhash64(*rest, *[F.isnull(c) for c in rest]).alias("_content")
+    exact = snapshots.select(*S.KEY, "total_price", "crawled_at", content) \
+        .groupBy(*S.KEY, "total_price", "crawled_at", "_content").agg(F.count(F.lit(1)).alias("_copies"))
     agg = exact.groupBy(*S.KEY).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),

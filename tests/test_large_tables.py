@@ -42,3 +42,12 @@ def test_page_stream_caches_no_html(spark, data_root, workdir, monkeypatch):
     monkeypatch.setattr(page_ingest, "stage", lambda df, name: plans.append(_plan(df)) or stage(df, name))
     page_ingest.process_batch(tables.crawl_pages(spark, f"{data_root}/sf0.001"), 0, workdir + "/out")
     assert plans and not any("InMemoryTableScan" in p for p in plans)
+
+
+def test_key_conflicts_hold_no_whole_rows(spark, data_root):
+    snaps = tables.listing_snapshots(spark, f"{data_root}/sf0.001").limit(1).withColumn("heating", F.lit("x")).withColumn("decoration", F.lit(None).cast("string"))
+    swapped = snaps.withColumn("heating", F.lit(None).cast("string")).withColumn("decoration", F.lit("x"))
+    found = stats.snapshot_key_conflicts(snaps.unionAll(snaps).unionAll(swapped))
+    row = found.first()
+    assert (row["n_rows"], row["n_distinct_rows"], row["n_prices"]) == (3, 2, 1)
+    assert not any("community" in line for line in _plan(found).splitlines() if "HashAggregate" in line)
