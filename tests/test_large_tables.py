@@ -44,6 +44,13 @@ def test_page_stream_caches_no_html(spark, data_root, workdir, monkeypatch):
     assert plans and not any("InMemoryTableScan" in p for p in plans)
 
 
+def test_results_compare_snapshots_once(spark, data_root, monkeypatch):
+    calls, diff = [], changes.snapshot_diff
+    monkeypatch.setattr(changes, "snapshot_diff", lambda snaps: calls.append(1) or diff(snaps))
+    jobs.write_results(spark, f"{data_root}/sf0.001")
+    assert len(calls) == 1
+
+
 def test_key_conflicts_hold_no_whole_rows(spark, data_root):
     snaps = tables.listing_snapshots(spark, f"{data_root}/sf0.001").limit(1).withColumn("heating", F.lit("x")).withColumn("decoration", F.lit(None).cast("string"))
     swapped = snaps.withColumn("heating", F.lit(None).cast("string")).withColumn("decoration", F.lit("x"))
