@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from estatetrack import jobs
 from estatetrack.functions import html as H
 from estatetrack.functions.details import BLOCKS, page_blocks
-from estatetrack.operators import changes, listings, stats
+from estatetrack.operators import changes, extract, listings, stats
 from estatetrack.sources import tables
 from estatetrack.streaming import page_ingest
 
@@ -37,6 +37,29 @@ def test_detail_pages_are_read_once(spark, data_root):
     assert plan.count("ArrowEvalPython") == 1 and "script" not in plan
 
 
+def test_other_pages_are_read_once(spark, data_root):
+    plan = _plan(extract.read_pages(tables.crawl_pages(spark, f"{data_root}/sf0.001")))
+    assert plan.count("ArrowEvalPython") == 1 and "script" not in plan
+
+
+def test_figures_of_nested_and_damaged_pages(spark):
+    # Made up for the test: an item without a title, one never closed, a number too large, JSON in single quotes.
+    items = """<li class="x clear"><ul><li>a</li></ul><div class="title"><a class="t" href='/1.html?a=1&amp;b=2'>b</a></div></li>
+<!-- <li class="clear"></li> --><li class="clear"><p><a href="/2.html">c</a></p></li><li class="clear"><div class="title"><a>d"""
+    band = """<h2 class="total fl">共<span> 0012　</span></h2><div class="page-box house-lst-page-box" page-data='{"totalPage":7,"curPage":1}'></div>"""
+    pages = [("ershoufang/aa/pg1p2", items), ("ershoufang/aa/p2", band), ("ershoufang/aa", '<h2 class="total fl"><span>99999999999999999999</span></h2>'),
+             ("fangjia", '<div class="box-l-b"><div class="num">1<div>2</div></div><div class="num"> x </div></div><div class="num">3</div>'),
+             ("ershoufang/", '<h3 data-role="ershoufang"></h3><ul data-role="ershoufang"><li><a href="/ershoufang/aa/">e</a></li></ul><a href="/ershoufang/bb/">f</a>'),
+             ("ershoufang/", '<ul data-role="ershoufang"><li><a href="/ershoufang/aa/">e</a><a href="/x/">f</a></li></ul><a href="/ershoufang/bb/">g</a>'),
+             ("fangjia/aa", '<div class="item item-1-2"><div class="num"><span>1 2</span></div></div>'), ("fangjia/aa", None)]
+    rows = spark.createDataFrame([(i, f"https://yb.example.com/{path}", html) for i, (path, html) in enumerate(pages)], "i int, url string, html string")
+    found = [tuple(r[n] for n in extract.READINGS) for r in extract.read_pages(rows).orderBy("i").collect()]
+    assert found == [
+        (None, None, None, ["/1.html?a=1&b=2", None, None], None, None), (None, 12, 7, None, None, None), (None, 0, None, None, None, None),
+        (None, None, None, None, None, ["12", "x"]), (None, None, None, None, None, None), ([("/ershoufang/aa/", "e")], None, None, None, None, None),
+        (None, None, None, None, 12, None), (None,) * 6]
+
+
 def test_page_stream_caches_no_html(spark, data_root, workdir, monkeypatch):
     plans, stage = [], page_ingest.stage
     monkeypatch.setattr(page_ingest, "stage", lambda df, name: plans.append(_plan(df)) or stage(df, name))
