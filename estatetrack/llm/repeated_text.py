@@ -172,6 +172,16 @@ def repeated_windows(pieces: list[bytes], shard_bytes: int = SHARD_BYTES) -> lis
     return out
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: the upper bytes of small numbers take no room when compressed."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """id, first and last: runs of window starts, in bytes, whose windows also start earlier; keys must be unique integers."""
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -196,19 +206,20 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 part = np.where(old, -1, (columns[3] % np.uint64(parts)).astype(np.int64))
                 columns[1:3] = columns[1].astype(np.int32), (columns[2] - columns[1]).astype(np.uint8)
                 for p in np.unique(part).tolist():
-                    yield pa.RecordBatch.from_arrays([pa.array([p]), *(pa.array([c[part == p].tobytes()]) for c in columns)], fields)
+                    yield pa.RecordBatch.from_arrays([pa.array([p]), *(pa.array([packed(c[part == p])]) for c in columns)], fields)
 
     noted = stage(texts.mapInArrow(entries, "part bigint, id binary, first binary, last binary, anchor binary, content binary"), "segments")
 
     def unpack(rows: list[dict]) -> list[np.ndarray]:
         kinds = (np.int64, np.int32, np.uint8, np.uint64, np.uint64)  # last is packed as its distance from first
-        ids, first, more, anchor, content = (np.concatenate([np.frombuffer(r[f], kind) for r in rows]) for f, kind in zip(fields[1:], kinds))
+        ids, first, more, anchor, content = (np.concatenate([unpacked(r[f], kind) for r in rows]) for f, kind in zip(fields[1:], kinds))
         first = first.astype(np.int64)
         return [ids, first, first + more, anchor, content]
 
     def runs(columns: list[np.ndarray], open_: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns[:3]), pa.array(columns[3].view(np.int64)), pa.array(open_)],
-                                          ["id", "first", "last", "anchor", "open"])
+        """Runs, those that are open with the part that compares all segments of their anchor."""
+        part = pa.array((columns[3] % np.uint64(parts)).astype(np.int64), mask=~open_)
+        return pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns[:3]), part], ["id", "first", "last", "part"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Segments that repeat as a whole, and (open) those that share their anchor with different ones."""
@@ -227,14 +238,14 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         columns = unpack(batch.to_pylist())
         return runs(columns, np.zeros(len(columns[0]), bool))
 
-    kinds = f"{_RUNS}, anchor bigint, open boolean"
+    kinds = f"{_RUNS}, part bigint"
     settled = stage(noted.where("part >= 0").groupBy("part").applyInArrow(settle, kinds)
                     .unionAll(common.map_batches(noted.where("part < 0"), local, kinds)), "settled-segments")
 
-    wanted = settled.where("open").groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
+    wanted = settled.where("part is not null").groupBy("id").agg(F.collect_list(F.struct("part", "first", "last")).alias("wanted"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(int(w["anchor"] % parts), i, w["first"], data[w["first"] : w["last"] + LENGTH])
+        rows = [(w["part"], i, w["first"], data[w["first"] : w["last"] + LENGTH])
                 for i, value, wanted_ in zip(*(c.to_pylist() for c in batch.columns)) for data in [value.encode()] for w in wanted_]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["part", "id", "first", "piece"])
 
@@ -256,7 +267,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         of = np.searchsorted(edge, a, side="right") - 1
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[of], first[of] + a - edge[of], first[of] + b - edge[of])], ["id", "first", "last"])
 
-    return settled.where("not open").select("id", "first", "last").unionAll(pieces.groupBy("part").applyInArrow(compare, _RUNS))
+    return settled.where("part is null").select("id", "first", "last").unionAll(pieces.groupBy("part").applyInArrow(compare, _RUNS))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

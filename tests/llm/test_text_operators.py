@@ -223,3 +223,9 @@ def test_held_out_texts_of_made_up_insults(spark):
     scored = {r.doc_id: r.score for r in toxicity.score(docs, insults, weights).collect()}
     assert all((scored[i] >= 0.7) == (i % 3 == 0) for i in range(200, 300))
     assert all(scored[i] < 0.7 for i in range(300, 300 + len(ODD)))
+
+
+def test_packed_numbers_come_back_and_compress():
+    ids = np.random.default_rng(1).integers(0, 1 << 20, 5000)
+    assert (repeated_text.unpacked(repeated_text.packed(ids), np.int64) == ids).all()
+    assert len(pa.compress(repeated_text.packed(ids), "lz4")) < 0.7 * len(pa.compress(ids.tobytes(), "lz4"))
