@@ -37,6 +37,11 @@ def test_detail_pages_are_read_once(spark, data_root):
     assert plan.count("ArrowEvalPython") == 1 and "script" not in plan
 
 
+def test_fields_of_detail_pages_need_no_string_expressions(spark, data_root):
+    plan = _plan(listings.judged_details(tables.crawl_pages(spark, f"{data_root}/sf0.001")))
+    assert "建筑面积" not in plan and "商水" not in plan
+
+
 def test_other_pages_are_read_once(spark, data_root):
     plan = _plan(extract.read_pages(tables.crawl_pages(spark, f"{data_root}/sf0.001")))
     assert plan.count("ArrowEvalPython") == 1 and "script" not in plan
