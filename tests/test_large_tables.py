@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from estatetrack import jobs
 from estatetrack.functions import html as H
 from estatetrack.functions.details import BLOCKS, page_blocks
+from estatetrack.functions.figures import figures
 from estatetrack.operators import changes, extract, listings, stats
 from estatetrack.sources import tables
 from estatetrack.streaming import page_ingest
@@ -42,6 +43,13 @@ def test_fields_of_detail_pages_need_no_string_expressions(spark, data_root):
     assert "建筑面积" not in plan and "商水" not in plan
 
 
+def test_snapshot_reads_other_pages_once(spark, data_root, monkeypatch):
+    readings = []
+    monkeypatch.setattr(extract, "figures", lambda *columns: readings.append(1) or figures(*columns))
+    jobs.build_listings(spark, f"{data_root}/sf0.001")
+    assert len(readings) == 1
+
+
 def test_other_pages_are_read_once(spark, data_root):
     plan = _plan(extract.read_pages(tables.crawl_pages(spark, f"{data_root}/sf0.001")))
     assert plan.count("ArrowEvalPython") == 1 and "script" not in plan
