@@ -8,6 +8,7 @@ from estatetrack.functions.details import BLOCKS, page_blocks
 from estatetrack.functions.figures import figures
 from estatetrack.operators import changes, extract, listings, stats
 from estatetrack.sources import tables
+from estatetrack.sources.pages import first_attempt
 from estatetrack.streaming import page_ingest
 
 # Made up for the test: single quotes, deep nesting, an empty element, a class name in text, markup in a comment.
@@ -50,6 +51,14 @@ def test_snapshot_reads_other_pages_once(spark, data_root, monkeypatch):
     assert len(readings) == 1
 
 
+def test_choice_among_retries_shuffles_only_what_is_read(spark):
+    pages = spark.createDataFrame([(1, 2, 7, "b"), (1, 1, 9, "a"), (2, 1, 3, None), (None, 1, 4, "c"), (None, 1, 5, "d")], "k int, attempt int, fetch_id int, words string")
+    chosen = first_attempt(pages, ["k"], usable=F.col("words").isNotNull(), keep_unusable=True)
+    assert {(r.k, r.fetch_id, r.words) for r in chosen.collect()} == {(1, 9, "a"), (2, 3, None), (None, 4, "c")}
+    shuffled = [line for line in _plan(first_attempt(pages, ["k"]).select("k")).splitlines() if "Project" in line or "Aggregate" in line]
+    assert shuffled and not any("words" in line for line in shuffled)
+
+
 def test_other_pages_are_read_once(spark, data_root):
     plan = _plan(extract.read_pages(tables.crawl_pages(spark, f"{data_root}/sf0.001")))
     assert plan.count("ArrowEvalPython") == 1 and "script" not in plan
