@@ -51,6 +51,11 @@ def test_snapshot_reads_other_pages_once(spark, data_root, monkeypatch):
     assert len(readings) == 1
 
 
+def test_all_kinds_of_pages_are_read_in_one_pass(spark, data_root):
+    plan = _plan(extract.read_pages(tables.crawl_pages(spark, f"{data_root}/sf0.001"), details=True))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+
+
 def test_choice_among_retries_shuffles_only_what_is_read(spark):
     pages = spark.createDataFrame([(1, 2, 7, "b"), (1, 1, 9, "a"), (2, 1, 3, None), (None, 1, 4, "c"), (None, 1, 5, "d")], "k int, attempt int, fetch_id int, words string")
     chosen = first_attempt(pages, ["k"], usable=F.col("words").isNotNull(), keep_unusable=True)

@@ -25,7 +25,7 @@ def test_readings_stand_in_for_pages(spark, data_root, workdir):
 
 
 def test_frontier_reads_html_once(spark, data_root, monkeypatch):
-    """The plans that frontier and coverage jobs run hold one scan with HTML for each of the two ways to read a page."""
+    """The plans that frontier and coverage jobs run hold a single scan with HTML."""
     scans = []
     stage = jobs.stage
 
@@ -38,7 +38,7 @@ def test_frontier_reads_html_once(spark, data_root, monkeypatch):
 
     monkeypatch.setattr(jobs, "stage", counted)
     folder = f"{data_root.rstrip('/')}/sf0.001"
-    for job, most in ((jobs.crawl_frontier, 1), (jobs.crawl_coverage, 1), (jobs.parse_coverage, 2), (jobs.retry_set, 2)):
+    for job, most in ((jobs.crawl_frontier, 1), (jobs.crawl_coverage, 1), (jobs.parse_coverage, 1), (jobs.retry_set, 1)):
         scans.clear()
         last = job(spark, folder)
         assert scans == [1] * most and html_scans(last) == 0, job.__name__
