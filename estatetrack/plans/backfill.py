@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estatetrack import schema as S
 from estatetrack.functions import urls
 from estatetrack.operators import extract as X
-from estatetrack.operators.listings import judged_details, rejected_pages, snapshot_from_pages
+from estatetrack.operators.listings import parted, rejected_pages, snapshot_from_pages
 from estatetrack.session import checkpoint_root, stage
 from estatetrack.sources import sinks
 
@@ -51,8 +51,9 @@ def reextract_backfill(spark: SparkSession, pages: DataFrame, out_dir: str, grou
 
 def _rebuild(pages: DataFrame, scope: DataFrame, paths: dict[str, str]) -> None:
     """Write the snapshots and rejected pages of the cities and days in scope, then mark them as done."""
-    judged = stage(judged_details(pages).join(scope, ["city", "snapshot_date"], "left_semi"), "judged")
+    read, judged = parted(stage(X.read_pages(pages, details=True), "read-pages"))
+    judged = judged.join(scope, ["city", "snapshot_date"], "left_semi")
     sinks.replace_partitions(rejected_pages(judged), paths["rejected_pages"], scope)
-    snapshot = snapshot_from_pages(stage(X.read_pages(pages), "read-pages"), judged).join(scope, ["city", "snapshot_date"], "left_semi")
+    snapshot = snapshot_from_pages(read, judged).join(scope, ["city", "snapshot_date"], "left_semi")
     sinks.replace_partitions(snapshot, paths["snapshots"], scope)
     sinks.replace_partitions(scope.withColumn("completed", F.lit(True)), paths["backfill_marks"], scope)
