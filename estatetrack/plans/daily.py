@@ -21,10 +21,9 @@ from estatetrack.operators import extract as X
 from estatetrack.operators import history as Hs
 from estatetrack.operators import report as R
 from estatetrack.operators import stats as St
-from estatetrack.operators.listings import judged_details, rejected_pages, snapshot_from_pages
+from estatetrack.operators.listings import parted, rejected_pages, snapshot_from_pages
 from estatetrack.operators.snapshots import DAY, latest
 from estatetrack.operators.summary import summarize
-from estatetrack.functions import urls
 from estatetrack.session import checkpoint_root, stage
 from estatetrack.sources import sinks
 
@@ -77,17 +76,17 @@ def daily_run(spark: SparkSession, pages: DataFrame, stored_snapshots: DataFrame
     paths = tables(out_dir)
     day = run_day or latest_crawl_day(pages)
     today_pages = pages.filter(F.col("snapshot_date") == F.lit(day))
-    run_cities = today_pages.select(urls.city_of(F.col("url")).alias("city")).filter(F.col("city").isNotNull()) \
-        .distinct().withColumn("snapshot_date", F.lit(day))
-
-    # Detail pages are judged and extracted once, all others are read once.
-    judged = stage(judged_details(today_pages), "judged")
-    other_pages = stage(X.read_pages(today_pages), "read-pages")
+    # One pass over the HTML of all kinds of pages.
+    read, judged = parted(stage(X.read_pages(today_pages, details=True), "read-pages"))
+    # Every write asks for the run's cities: stored, so that URLs aren't searched each time.
+    run_cities = stage(read.select("city").filter(F.col("city").isNotNull()).distinct().withColumn("snapshot_date", F.lit(day)), "run-cities")
     sinks.replace_partitions(rejected_pages(judged), paths["rejected_pages"], run_cities)
-    today = write_snapshot(snapshot_from_pages(other_pages, judged), paths["snapshots"], run_cities) \
+    today = write_snapshot(snapshot_from_pages(read, judged), paths["snapshots"], run_cities) \
         .filter(F.col("snapshot_date") == F.lit(day))
-    summary = store_run(spark, day, run_cities, _with_crawl_time(today), _with_crawl_time(stored_snapshots), other_pages, paths)
-    sinks.replace_partitions(St.district_avg_price(today, St.current_districts(pages)), paths["district_prices"], run_cities)
+    summary = store_run(spark, day, run_cities, _with_crawl_time(today), _with_crawl_time(stored_snapshots), read, paths)
+    # A city's latest index page may be one of another day.
+    every_day = read.unionByName(X.read_pages(pages.filter(F.col("snapshot_date") != F.lit(day))))
+    sinks.replace_partitions(St.district_avg_price(today, St.current_districts(every_day)), paths["district_prices"], run_cities)
 
     appended = Hs.summary_history_append(history, summary)
     append_history(appended, paths["summary_history"], run_cities)
