@@ -19,7 +19,7 @@ from estatetrack.functions import urls
 from estatetrack.operators import extract as X
 from estatetrack.operators import history as Hs
 from estatetrack.operators import stats as St
-from estatetrack.operators.listings import judged_details, rejected_pages, snapshot_from_pages
+from estatetrack.operators.listings import parted, rejected_pages, snapshot_from_pages
 from estatetrack.operators.snapshots import DAY, latest
 from estatetrack.plans import daily as D
 from estatetrack.session import checkpoint_root, stage
@@ -68,8 +68,8 @@ def catch_up_runs(spark: SparkSession, pages: DataFrame, snapshots: DataFrame, h
     _begin(spark, snapshots, history, paths, f"{out_dir.rstrip('/')}/begun")
     days = sorted(days) if days is not None else run_days(pages)
     chosen = of_cities(pages, cities, names).filter(F.col("snapshot_date").isin(days))
-    # All days' HTML is read in one pass over detail pages and one over the others.
-    every_judged, every_page = stage(judged_details(chosen), "judged"), stage(X.read_pages(chosen), "read-pages")
+    # All days' HTML is read in one pass, unless the caller did it.
+    every_page, every_judged = parted(stage(X.read_pages(chosen, details=True), "read-pages") if "html" in chosen.columns else chosen)
     for day in days:
         judged, read = (df.filter(F.col("snapshot_date") == F.lit(day)) for df in (every_judged, every_page))
         run_cities = stage(read.filter(F.col("city").isNotNull()).select(*DAY).distinct(), "run-cities")
